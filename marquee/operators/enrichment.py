@@ -28,16 +28,19 @@ def fetch_due(queue: DataFrame, as_of: dt.date, ttl_days: int = REFETCH_AFTER_DA
     """Titles to look up now: never tried, or last fetched and last failed
     before ``as_of - ttl_days``; ranked by newest revenue day, then title.
 
-    The global rank is computed with range-partitioned positions rather than a
-    single-partition window, so a long queue never sits in one task.
+    The global rank is computed slice by slice (one newest day and first
+    letter per slice) rather than in a single-partition window, so a long
+    queue never sits in one task.
     """
     cut = F.lit(as_of - dt.timedelta(days=ttl_days))
     fetched, failed = F.col("omdb_last_fetched_date"), F.col("omdb_last_error_date")
     due = queue.where(F.col("clean_title").isNotNull()
                       & (fetched.isNull() | (fetched < cut)) & (failed.isNull() | (failed < cut)))
+    newest_first = F.coalesce(-F.unix_date("max_date"), F.lit(2**31 - 1))
     ranked = series_neighbors(due.withColumn("_all", F.lit(0)), "_all",
                               [F.col("max_date").desc_nulls_last(), F.col("clean_title").asc()],
-                              "clean_title", position="rank")
+                              "clean_title", [newest_first, F.substring("clean_title", 1, 1)],
+                              position="rank")
     return ranked.select("clean_title", "max_date", "rank")
 
 

@@ -103,9 +103,15 @@ def fct_daily_revenues(matches: DataFrame, as_of: dt.datetime | None = DEFAULT_A
     order = [F.col("revenue_date").asc_nulls_first(), F.col("id").asc_nulls_first(),
              F.col("revenue").asc_nulls_first(), F.col("theaters").asc_nulls_first(),
              F.col("distributor").asc_nulls_first(), F.col("original_title").asc_nulls_first()]
-    neighbors = series_neighbors if skew_safe else series_neighbors_window
-    seq = neighbors(matches.withColumn("_series", series), "_series", order, "revenue",
-                    position="day_number", previous="_prev_revenue", following="_next_revenue")
+    names = dict(position="day_number", previous="_prev_revenue", following="_next_revenue")
+    base = matches.withColumn("_series", series)
+    if skew_safe:
+        # Slices: one day of a series, split further by the first two id
+        # characters, so even a series with most rows of a day is spread out.
+        seq = series_neighbors(base, "_series", order, "revenue",
+                               [F.col("revenue_date"), F.substring("id", 1, 2)], **names)
+    else:
+        seq = series_neighbors_window(base, "_series", order, "revenue", **names)
     rev, prev, nxt = F.col("revenue"), F.col("_prev_revenue"), F.col("_next_revenue")
     return seq.select(
         "revenue_key", "date_key", "movie_key", "distributor_key",

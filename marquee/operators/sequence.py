@@ -2,11 +2,13 @@
 
 A plain ``Window.partitionBy(series)`` sends a whole series to one task, so a
 series holding a large share of all rows (for example every revenue row whose
-title is missing) would land on one executor. ``series_neighbors`` instead
-range-partitions on (series, order): Spark samples the keys and cuts a large
-series into several contiguous slices. Row positions and previous/next values
-are computed inside each slice, then fixed at slice borders with a summary that
-has one row per (slice, series) -- at most the number of slices per series.
+title is missing) would land on one executor. ``series_neighbors`` cuts each
+series into *slices*: groups of rows sharing caller-given slice keys that never
+decrease along the series order (for daily revenue: the day and the first
+characters of the record id). Positions and previous/next values are computed
+inside each slice with an ordinary window, then fixed at slice borders from a
+summary with one row per slice. Slices are defined by the data, so every
+recomputation (for example after an executor is lost) yields the same rows.
 """
 
 from __future__ import annotations
@@ -14,43 +16,42 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.operators.joins import shuffle_partitions
-
 
 def series_neighbors(df: DataFrame, series: str, order: list[Column], value: str,
-                     position: str = "position", previous: str = "previous",
-                     following: str = "following", slices: int | None = None) -> DataFrame:
+                     slice_by: list[Column], position: str = "position",
+                     previous: str = "previous", following: str = "following") -> DataFrame:
     """Add the 1-based position of each row in its series and the previous and
     next row's ``value``.
 
-    ``series`` must be a non-NULL column identifying the series; ``order`` is a
-    list of sort expressions that orders rows within a series (ties are broken
-    arbitrarily, so callers should make it total). ``slices`` is the number of
-    range partitions (default: the session's shuffle partitions).
+    ``series`` is a non-NULL column naming the series. ``order`` sorts rows in a
+    series and should be total. ``slice_by`` are expressions whose values never
+    decrease along ``order`` when compared in sequence ascending with NULLs
+    first; each distinct combination is one slice processed by one task.
     """
-    n = slices or shuffle_partitions(df.sparkSession)
-    ranged = df.repartitionByRange(n, F.col(series).asc(), *order) \
-        .withColumn("_slice", F.spark_partition_id())
-    local = Window.partitionBy("_slice", series).orderBy(*order)
-    rows = (ranged
+    keys = [e.alias(f"k{i}") for i, e in enumerate(slice_by)]
+    sliced = df.withColumn("_slice", F.struct(*keys))
+    local = Window.partitionBy(series, "_slice").orderBy(*order)
+    rows = (sliced
             .withColumn("_lpos", F.row_number().over(local))
             .withColumn("_lprev", F.lag(value).over(local))
             .withColumn("_lnext", F.lead(value).over(local)))
 
-    # One row per (slice, series): its size and the values at both ends.
-    edges = (rows.groupBy("_slice", series)
+    # One row per slice: its size and the values at both ends, then each
+    # slice's offset and outer neighbours along the series.
+    edges = (rows.groupBy(series, "_slice")
              .agg(F.count(F.lit(1)).alias("_cnt"),
                   F.min(F.struct("_lpos", F.col(value).alias("v")))["v"].alias("_first"),
                   F.max(F.struct("_lpos", F.col(value).alias("v")))["v"].alias("_last")))
-    across = Window.partitionBy(series).orderBy("_slice")
+    across = Window.partitionBy(series).orderBy(
+        *[F.col(f"_slice.k{i}").asc_nulls_first() for i in range(len(slice_by))])
     edges = (edges
              .withColumn("_offset", F.coalesce(
                  F.sum("_cnt").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
              .withColumn("_before", F.lag("_last").over(across))
              .withColumn("_after", F.lead("_first").over(across))
-             .select("_slice", series, "_cnt", "_offset", "_before", "_after"))
+             .select(series, "_slice", "_cnt", "_offset", "_before", "_after"))
 
-    fixed = rows.join(edges, ["_slice", series], "inner")
+    fixed = rows.join(edges, [series, "_slice"], "inner")
     return (fixed
             .withColumn(position, (F.col("_lpos") + F.col("_offset")).cast("long"))
             .withColumn(previous, F.when(F.col("_lpos") == 1, F.col("_before")).otherwise(F.col("_lprev")))
@@ -62,8 +63,8 @@ def series_neighbors(df: DataFrame, series: str, order: list[Column], value: str
 def series_neighbors_window(df: DataFrame, series: str, order: list[Column], value: str,
                             position: str = "position", previous: str = "previous",
                             following: str = "following") -> DataFrame:
-    """The same result with one plain window per series; kept as the reference
-    behaviour for tests and for series known to be small."""
+    """The same result with one plain window per series, for series known to
+    be small and as the reference behaviour in tests."""
     w = Window.partitionBy(series).orderBy(*order)
     return (df.withColumn(position, F.row_number().over(w).cast("long"))
             .withColumn(previous, F.lag(value).over(w))
