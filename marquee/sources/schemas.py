@@ -2,40 +2,61 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+import re
 
-FEED = StructType.fromDDL(
+from pyspark.sql.types import (BooleanType, DataType, DateType, DecimalType, DoubleType, IntegerType,
+                               LongType, StringType, StructField, StructType, TimestampType)
+
+_SIMPLE: dict[str, DataType] = {
+    "string": StringType(), "date": DateType(), "timestamp": TimestampType(), "int": IntegerType(),
+    "bigint": LongType(), "double": DoubleType(), "boolean": BooleanType(),
+}
+
+
+def _schema(columns: str) -> StructType:
+    """A schema from ``"name type, ..."`` text, built without a Spark session
+    so that importing the package needs no running JVM."""
+    fields = []
+    for item in re.split(r",\s*(?![^()]*\))", columns.strip()):
+        name, kind = item.split(None, 1)
+        dec = re.fullmatch(r"decimal\((\d+),\s*(\d+)\)", kind.strip())
+        dtype = DecimalType(int(dec.group(1)), int(dec.group(2))) if dec else _SIMPLE[kind.strip()]
+        fields.append(StructField(name, dtype, True))
+    return StructType(fields)
+
+
+FEED = _schema(
     "id string, date string, title string, revenue string, theaters string, distributor string")
 FEED_COLUMNS = [f.name for f in FEED.fields]
 
-RAW = StructType.fromDDL(
+RAW = _schema(
     "id string, date date, title string, revenue string, theaters string, distributor string, "
     "ingestion_timestamp timestamp")
 
-INGESTION_LOG = StructType.fromDDL(
+INGESTION_LOG = _schema(
     "source_table string, last_ingested_date timestamp, record_count int")
 
-STAGED = StructType.fromDDL(
+STAGED = _schema(
     "id string, date date, original_title string, clean_title string, revenue decimal(18,2), "
     "theaters int, distributor string, ingestion_timestamp timestamp, etl_updated_at timestamp")
 
-FETCH_QUEUE = StructType.fromDDL(
+FETCH_QUEUE = _schema(
     "clean_title string, max_date date, omdb_last_fetched_date date, omdb_last_error_date date")
 
-METADATA_STORE = StructType.fromDDL("imdb_id string, data string, last_updated date")
+METADATA_STORE = _schema("imdb_id string, data string, last_updated date")
 
-API_USAGE = StructType.fromDDL("date date, request_count int")
+API_USAGE = _schema("date date, request_count int")
 
-LOOKUP_REPLIES = StructType.fromDDL(
+LOOKUP_REPLIES = _schema(
     "reply_id bigint, request_title string, requested_on date, http_status int, body string")
 
 # Keys of a metadata reply read by the film dimension (case-sensitive).
-METADATA_FIELDS = StructType.fromDDL(
+METADATA_FIELDS = _schema(
     "imdbID string, Title string, Year string, Rated string, Released string, Runtime string, "
     "Director string, Actors string, BoxOffice string, imdbRating string, imdbVotes string")
 
 # Keys of a metadata reply read when classifying service replies.
-REPLY_FIELDS = StructType.fromDDL("Response string, Error string, imdbID string")
+REPLY_FIELDS = _schema("Response string, Error string, imdbID string")
 
 TABLES = {
     "revenue_feed": FEED,
