@@ -27,9 +27,16 @@ def _sum38(c):
     return F.sum(c).cast("decimal(38,2)")
 
 
+def _has_title(staged: DataFrame):
+    """Rows with a cleaned title key. The key is NULL exactly when the raw
+    title is, so the test reads the raw title: cheap, and pushed to the scan
+    instead of re-running the cleaning rules inside a filter."""
+    return F.col("original_title").isNotNull()
+
+
 def title_variant_groups(staged: DataFrame) -> DataFrame:
     """How raw spellings collapse onto each cleaned title key."""
-    return (staged.where(F.col("clean_title").isNotNull())
+    return (staged.where(_has_title(staged))
             .groupBy("clean_title")
             .agg(F.count_distinct("original_title").cast("long").alias("variants"),
                  F.count(F.lit(1)).cast("long").alias("rows"),
@@ -39,7 +46,7 @@ def title_variant_groups(staged: DataFrame) -> DataFrame:
 def unmatched_titles(staged: DataFrame, movies: DataFrame) -> DataFrame:
     """Cleaned revenue titles no film carries, with the revenue left unmatched.
     Aggregates first, so the anti join only sees one row per title."""
-    per_title = (staged.where(F.col("clean_title").isNotNull())
+    per_title = (staged.where(_has_title(staged))
                  .groupBy("clean_title")
                  .agg(F.count(F.lit(1)).cast("long").alias("rows"),
                       _sum38("revenue").alias("total_revenue"),
@@ -113,7 +120,7 @@ def theatrical_runs(staged: DataFrame) -> DataFrame:
     The day totals come first (one row per title and day), so the per-title
     window sees at most one row per calendar day whatever the feed volume.
     """
-    days = (staged.where(F.col("clean_title").isNotNull())
+    days = (staged.where(_has_title(staged))
             .groupBy("clean_title", "date").agg(F.sum("revenue").alias("day_revenue")))
     w = Window.partitionBy("clean_title").orderBy("date")
     islands = days.withColumn("_run", F.date_sub(F.col("date"), F.row_number().over(w)))
@@ -222,7 +229,7 @@ def approx_distinct_titles_by_distributor(staged: DataFrame,
     sketch: bounded memory per group, partial sketches merged after the
     shuffle, exact while a group has fewer distinct titles than the sketch size."""
     sketch = F.theta_sketch_agg(F.col("clean_title"), lg_entries)
-    return (staged.where(F.col("distributor").isNotNull() & F.col("clean_title").isNotNull())
+    return (staged.where(F.col("distributor").isNotNull() & _has_title(staged))
             .groupBy("distributor")
             .agg(F.theta_sketch_estimate(sketch).cast("long").alias("titles")))
 

@@ -82,12 +82,22 @@ def first_reply_per_title(replies: DataFrame, day: dt.date) -> DataFrame:
                     F.col("_r.body").alias("body")))
 
 
+def run_lookups(due: DataFrame, day_replies: DataFrame) -> DataFrame:
+    """Each due title with its reply and that reply's class; a title without
+    a reply had a network error."""
+    return classify_replies(due.join(day_replies, "clean_title", "left"))
+
+
 def run_outcomes(due: DataFrame, day_replies: DataFrame) -> DataFrame:
     """Outcome of each due title for one run. A title without a reply had a
     network error. The first stopping title and every later one are
     'skipped'. Returns clean_title, rank, outcome, imdb_id, counted, body."""
-    joined = due.join(day_replies, "clean_title", "left")
-    classified = classify_replies(joined)
+    return apply_stop(run_lookups(due, day_replies))
+
+
+def apply_stop(classified: DataFrame) -> DataFrame:
+    """Final outcomes of classified lookups: the first stopping rank (one
+    scalar) and every later rank become 'skipped'."""
     stop_rank = classified.where(F.col("outcome") == STOP).agg(F.min("rank")).first()[0]
     outcome = F.col("outcome")
     if stop_rank is not None:

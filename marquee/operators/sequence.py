@@ -27,9 +27,12 @@ def series_neighbors(df: DataFrame, series: str, order: list[Column], value: str
     series and should be total. ``slice_by`` are expressions whose values never
     decrease along ``order`` when compared in sequence ascending with NULLs
     first; each distinct combination is one slice processed by one task.
+    ``df`` is read twice (rows and slice borders), so pass a stored or cheap
+    frame when its lineage is expensive.
     """
-    keys = [e.alias(f"k{i}") for i, e in enumerate(slice_by)]
-    sliced = df.withColumn("_slice", F.struct(*keys))
+    names = [f"_k{i}" for i in range(len(slice_by))]
+    sliced = df.select("*", *[e.alias(n) for e, n in zip(slice_by, names)]) \
+        .withColumn("_slice", F.struct(*names))
     local = Window.partitionBy(series, "_slice").orderBy(*order)
     rows = (sliced
             .withColumn("_lpos", F.row_number().over(local))
@@ -38,12 +41,11 @@ def series_neighbors(df: DataFrame, series: str, order: list[Column], value: str
 
     # One row per slice: its size and the values at both ends, then each
     # slice's offset and outer neighbours along the series.
-    edges = (rows.groupBy(series, "_slice")
+    edges = (rows.groupBy(series, "_slice", *names)
              .agg(F.count(F.lit(1)).alias("_cnt"),
                   F.min(F.struct("_lpos", F.col(value).alias("v")))["v"].alias("_first"),
                   F.max(F.struct("_lpos", F.col(value).alias("v")))["v"].alias("_last")))
-    across = Window.partitionBy(series).orderBy(
-        *[F.col(f"_slice.k{i}").asc_nulls_first() for i in range(len(slice_by))])
+    across = Window.partitionBy(series).orderBy(*[F.col(n).asc_nulls_first() for n in names])
     edges = (edges
              .withColumn("_offset", F.coalesce(
                  F.sum("_cnt").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
@@ -57,7 +59,7 @@ def series_neighbors(df: DataFrame, series: str, order: list[Column], value: str
             .withColumn(previous, F.when(F.col("_lpos") == 1, F.col("_before")).otherwise(F.col("_lprev")))
             .withColumn(following, F.when(F.col("_lpos") == F.col("_cnt"), F.col("_after"))
                         .otherwise(F.col("_lnext")))
-            .drop("_slice", "_lpos", "_lprev", "_lnext", "_cnt", "_offset", "_before", "_after"))
+            .drop(*names, "_slice", "_lpos", "_lprev", "_lnext", "_cnt", "_offset", "_before", "_after"))
 
 
 def series_neighbors_window(df: DataFrame, series: str, order: list[Column], value: str,

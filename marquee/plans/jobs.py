@@ -40,6 +40,11 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         return read_input(self.spark, self.data_dir, name)
 
+    def rows(self, name: str) -> DataFrame:
+        """A revenue table for row-heavy work, spread over all cores when its
+        scan has few splits."""
+        return read_input(self.spark, self.data_dir, name, spread_small=True)
+
     def _memo(self, key, build):
         if key not in self._cache:
             self._cache[key] = build()
@@ -47,7 +52,7 @@ class Inputs:
 
     @property
     def staged(self) -> DataFrame:
-        return self._memo("staged", lambda: staging.staged_revenue(self.table("revenue_landed"), AUDIT_TIME))
+        return self._memo("staged", lambda: staging.staged_revenue(self.rows("revenue_landed"), AUDIT_TIME))
 
     @property
     def movies(self) -> DataFrame:
@@ -121,13 +126,26 @@ def dim_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- facts -------------------------------------------------------------------------
 
+def _staged_warehouse(spark: SparkSession, data_dir: str, label: str) -> wh.Warehouse:
+    """A warehouse started from the given tables with its staging table
+    written, as the daily refresh leaves it before the marts are built."""
+    warehouse = _seeded(spark, data_dir, label)
+    warehouse.stage_all(AUDIT_TIME)
+    return warehouse
+
+
+def _stored_marts(spark: SparkSession, data_dir: str, label: str) -> dict[str, DataFrame]:
+    warehouse = _staged_warehouse(spark, data_dir, label)
+    warehouse.rebuild_marts(AUDIT_TIME)
+    return warehouse.marts()
+
+
 def fct_daily_revenues(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Builds the daily fact, writes it partitioned by revenue month and
-    returns the stored rows."""
-    store = TableStore(spark, new_run_folder(spark, "fct-daily"))
-    daily = Inputs(spark, data_dir).daily
-    store.write(wh.FCT_DAILY, daily.hint("rebalance", "revenue_month"), partition_by=["revenue_month"])
-    return store.read(wh.FCT_DAILY).select(*facts.DAILY_COLUMNS)
+    """Stages the raw layer, builds the daily fact from the stored staging
+    table, writes it partitioned by revenue month and returns the stored rows."""
+    warehouse = _staged_warehouse(spark, data_dir, "fct-daily")
+    warehouse.build_daily(AUDIT_TIME)
+    return warehouse.tables.read(wh.FCT_DAILY).select(*facts.DAILY_COLUMNS)
 
 
 def int_weekly_revenues(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,8 +156,8 @@ def fct_weekly_revenues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Builds the weekly fact, writes it partitioned by year and returns the
     stored rows."""
     store = TableStore(spark, new_run_folder(spark, "fct-weekly"))
-    weekly = Inputs(spark, data_dir).weekly
-    store.write(wh.FCT_WEEKLY, weekly.hint("rebalance", "year"), partition_by=["year"])
+    store.write(wh.FCT_WEEKLY, Inputs(spark, data_dir).weekly.hint("rebalance", "year"),
+                partition_by=["year"])
     return store.read(wh.FCT_WEEKLY).select(*facts.FCT_WEEKLY_COLUMNS)
 
 
@@ -292,25 +310,27 @@ def movie_weekly_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # -- quality -------------------------------------------------------------------------
+# The checks run over marts rebuilt and stored from the given tables, as they
+# would run after the daily refresh: each check then scans stored tables.
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_unique_keys(Inputs(spark, data_dir).marts())
+    return quality.check_unique_keys(_stored_marts(spark, data_dir, "check-unique-keys"))
 
 
 def check_not_null_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_not_null_columns(Inputs(spark, data_dir).marts())
+    return quality.check_not_null_columns(_stored_marts(spark, data_dir, "check-not-null-columns"))
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_relationships(Inputs(spark, data_dir).marts())
+    return quality.check_relationships(_stored_marts(spark, data_dir, "check-relationships"))
 
 
 def check_positive_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_positive_values(Inputs(spark, data_dir).marts())
+    return quality.check_positive_values(_stored_marts(spark, data_dir, "check-positive-values"))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.quality_report(Inputs(spark, data_dir).marts())
+    return quality.quality_report(_stored_marts(spark, data_dir, "quality-report"))
 
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:

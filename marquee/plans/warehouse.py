@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import dimensions, enrichment, facts, ingest, merge, staging
 from marquee.sources import schemas
-from marquee.sources.tables import TableStore
+from marquee.sources.tables import TableStore, spread
 
 RAW = "raw_revenues_per_day"
 LOG = "raw_ingestion_log"
@@ -79,7 +79,9 @@ class Warehouse:
 
     # -- staging -----------------------------------------------------------
     def stage_all(self, as_of: dt.datetime = staging.DEFAULT_AS_OF) -> None:
-        self.tables.write(STAGED, staging.staged_revenue(self.read(RAW), as_of))
+        """Restage the whole raw layer (title cleaning is the costly row work,
+        so a raw layer held in few files is spread over all cores first)."""
+        self.tables.write(STAGED, staging.staged_revenue(spread(self.read(RAW)), as_of))
 
     def stage_incremental(self, as_of: dt.datetime = staging.DEFAULT_AS_OF) -> None:
         previous = self.tables.read(STAGED) if self.tables.exists(STAGED) else None
@@ -96,9 +98,9 @@ class Warehouse:
         the metadata store, the usage log and the queue. Returns the outcomes."""
         queue = self.read(QUEUE)
         due = enrichment.fetch_due(queue, day)
-        outcomes = enrichment.run_outcomes(due, enrichment.first_reply_per_title(replies, day))
-        self.tables.write(OUTCOMES, outcomes)
-        outcomes = self.tables.read(OUTCOMES)
+        lookups = enrichment.run_lookups(due, enrichment.first_reply_per_title(replies, day))
+        self.tables.write(OUTCOMES, lookups)
+        outcomes = enrichment.apply_stop(self.tables.read(OUTCOMES))
 
         fetched = outcomes.where(F.col("outcome") == enrichment.STORED).select(
             "imdb_id", F.col("body").alias("data"), F.lit(day).alias("last_updated"),
@@ -124,11 +126,20 @@ class Warehouse:
         start, end = dimensions.calendar_span(staged)
         self.tables.write(DIM_DATES, dimensions.dim_dates(self.spark, start, end))
         self.tables.write(DIM_DISTRIBUTORS, dimensions.dim_distributors(staged))
+        self.build_daily(as_of)
+        self.build_weekly(as_of)
+
+    def build_daily(self, as_of: dt.datetime = staging.DEFAULT_AS_OF) -> None:
+        """Write the film dimension and the daily fact (partitioned by revenue
+        month) from the stored staging table and metadata store."""
         self.tables.write(DIM_MOVIES, dimensions.dim_movies(self.read(STORE)))
         movies = self.tables.read(DIM_MOVIES)
-        daily = facts.fct_daily_revenues(facts.daily_matches(staged, movies), as_of)
+        daily = facts.fct_daily_revenues(facts.daily_matches(self.tables.read(STAGED), movies), as_of)
         self.tables.write(FCT_DAILY, daily.hint("rebalance", "revenue_month"),
                           partition_by=["revenue_month"])
+
+    def build_weekly(self, as_of: dt.datetime = staging.DEFAULT_AS_OF) -> None:
+        """Write the weekly fact (partitioned by year) from the stored daily fact."""
         weekly = facts.fct_weekly_revenues(facts.int_weekly_revenues(self.tables.read(FCT_DAILY)), as_of)
         self.tables.write(FCT_WEEKLY, weekly.hint("rebalance", "year"), partition_by=["year"])
 

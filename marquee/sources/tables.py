@@ -17,13 +17,26 @@ from pyspark.sql.types import StructType
 from marquee.sources.schemas import TABLES
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores (a
+    small table in few files) over all cores; a large scan is returned as is,
+    so big inputs never pay for the extra shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_input(spark: SparkSession, data_dir: str, name: str, spread_small: bool = False) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with its declared schema, so a file
-    with other types fails loudly instead of being reinterpreted."""
+    with other types fails loudly instead of being reinterpreted.
+    ``spread_small`` spreads a scan with few splits over all cores (for tables
+    that feed CPU-heavy row work such as title cleaning)."""
     path = os.path.join(data_dir, f"{name}.parquet")
     schema = TABLES.get(name)
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(path)
+    df = reader.parquet(path)
+    return spread(df) if spread_small else df
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
