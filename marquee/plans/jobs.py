@@ -450,13 +450,17 @@ def metadata_enrichment_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrichment_daily_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replays the lookup run for every reply day in order, carrying the
-    queue, store and usage log from day to day; returns the final queue."""
+    """Replays the lookup run for every day from the first to the last reply
+    day, in order, carrying the queue, store and usage log from day to day; a
+    day without replies is a run whose lookups all failed. Returns the final
+    queue."""
     warehouse = _seeded(spark, data_dir, "enrichment-backfill")
     replies = Inputs(spark, data_dir).table("lookup_replies")
-    days = [r[0] for r in replies.select("requested_on").distinct().orderBy("requested_on").collect()]
-    for day in days:
+    first, last = replies.agg(F.min("requested_on"), F.max("requested_on")).first()
+    day = first
+    while day is not None and day <= last:
         warehouse.enrich(replies, day)
+        day += dt.timedelta(days=1)
     return warehouse.read(wh.QUEUE)
 
 
