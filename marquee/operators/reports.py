@@ -47,6 +47,20 @@ def _period_start(latest: dt.date, period: str) -> dt.date | None:
     return None
 
 
+def in_period(daily: DataFrame, start: dt.date | None, end: dt.date) -> DataFrame:
+    """Rows with revenue_date in [start, end]; on a stored fact partitioned by
+    revenue month the same bound is put on the month so whole partitions are
+    skipped."""
+    rows = daily.where(F.col("revenue_date") <= F.lit(end))
+    if start is not None:
+        rows = rows.where(F.col("revenue_date") >= F.lit(start))
+    if "revenue_month" in daily.columns:
+        rows = rows.where(F.col("revenue_month") <= F.lit(end.replace(day=1)))
+        if start is not None:
+            rows = rows.where(F.col("revenue_month") >= F.lit(start.replace(day=1)))
+    return rows
+
+
 def top_movies(daily: DataFrame, movies: DataFrame, period: str = "all",
                k: int = TOP_MOVIES) -> DataFrame:
     """Film titles with the highest revenue over a period ending on the latest
@@ -58,7 +72,7 @@ def top_movies(daily: DataFrame, movies: DataFrame, period: str = "all",
         if latest is None:
             rows = rows.where(F.lit(False))
         else:
-            rows = rows.where(F.col("revenue_date").between(F.lit(_period_start(latest, period)), F.lit(latest)))
+            rows = in_period(rows, _period_start(latest, period), latest)
     titles = broadcast_if_small(movies.select("imdb_id", "title"))
     totals = (rows.select("imdb_id", "revenue").join(titles, "imdb_id")
               .groupBy("title").agg(F.sum("revenue").cast("decimal(38,2)").alias("total_revenue")))
@@ -76,6 +90,8 @@ def revenue_trend(daily: DataFrame, distributors: DataFrame, periods=TREND_PERIO
     once whatever the number of blocks.
     """
     latest = latest_day(daily)
+    if latest is not None and "all" not in periods:
+        daily = in_period(daily, latest - dt.timedelta(days=max(int(p) for p in periods)), latest)
     cats = broadcast_if_small(distributors.select("distributor", F.col("distributor_category").alias("tier")))
     per_tier = (daily.select("revenue_date", "distributor", "revenue", "revenue_per_theater")
                 .join(cats, "distributor")
