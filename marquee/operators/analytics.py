@@ -241,3 +241,28 @@ def approx_weekly_revenue_quantiles(weekly: DataFrame, accuracy: int = QUANTILE_
             .groupBy("run_stage")
             .agg(F.count(F.lit(1)).cast("long").alias("film_weeks"), q.alias("_q"))
             .select("run_stage", "film_weeks", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")))
+
+
+def weekend_revenue_share(daily: DataFrame) -> DataFrame:
+    """Per film week (calendar year, ISO week): revenue, the part earned
+    Friday to Sunday, and that part's share -- how front-loaded a film is."""
+    d = F.col("revenue_date")
+    weekend = F.weekday(d) >= 4  # Friday, Saturday, Sunday
+    return (daily.where(F.col("imdb_id").isNotNull())
+            .groupBy("imdb_id", F.year(d).cast("long").alias("year"),
+                     iso_week(d).cast("int").alias("week_of_year_iso"))
+            .agg(_sum38("revenue").alias("weekly_revenue"),
+                 _sum38(F.when(weekend, F.col("revenue"))).alias("weekend_revenue"))
+            .withColumn("weekend_share", ratio(F.col("weekend_revenue"), F.col("weekly_revenue"))))
+
+
+def distributor_monthly_share(staged: DataFrame) -> DataFrame:
+    """Each distributor's share of the month's whole-market revenue (rows
+    without a distributor count in the month total)."""
+    per = (staged.groupBy(F.trunc("date", "month").alias("month"), "distributor")
+           .agg(F.sum("revenue").alias("revenue")))
+    total = F.sum("revenue").over(Window.partitionBy("month"))
+    return (per.select("month", "distributor", "revenue", total.alias("_total"))
+            .where(F.col("distributor").isNotNull())
+            .select("month", "distributor", F.col("revenue").cast("decimal(38,2)").alias("revenue"),
+                    ratio(F.col("revenue"), F.col("_total")).alias("share")))

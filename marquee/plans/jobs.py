@@ -240,6 +240,14 @@ def approx_weekly_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataF
     return analytics.approx_weekly_revenue_quantiles(Inputs(spark, data_dir).weekly)
 
 
+def weekend_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.weekend_revenue_share(Inputs(spark, data_dir).daily_base)
+
+
+def distributor_monthly_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.distributor_monthly_share(Inputs(spark, data_dir).staged)
+
+
 def lifetime_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
     return forecast_lifetime(i.daily_base, i.movies)

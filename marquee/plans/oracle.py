@@ -507,7 +507,26 @@ FROM (SELECT t.table_name, m AS max_loaded_at,
       FROM (SELECT max(ingestion_timestamp) AS m FROM revenue_landed),
            (VALUES ('raw_revenues_per_day'), ('stg_revenue_per_day')) t(table_name))"""
 
+WEEKEND_REVENUE_SHARE = f"""{MARTS}
+SELECT imdb_id, year, week_of_year_iso, weekly_revenue, weekend_revenue,
+       CASE WHEN weekly_revenue = 0 THEN NULL
+            ELSE CAST(weekend_revenue AS DOUBLE) / CAST(weekly_revenue AS DOUBLE) END AS weekend_share
+FROM (SELECT imdb_id, year(revenue_date) AS year, CAST(week(revenue_date) AS INTEGER) AS week_of_year_iso,
+             CAST(sum(revenue) AS DECIMAL(38,2)) AS weekly_revenue,
+             CAST(sum(revenue) FILTER (WHERE isodow(revenue_date) >= 5) AS DECIMAL(38,2)) AS weekend_revenue
+      FROM daily WHERE imdb_id IS NOT NULL GROUP BY 1, 2, 3)"""
+
+DISTRIBUTOR_MONTHLY_SHARE = f"""WITH {STAGED_ROWS},
+per AS (SELECT CAST(date_trunc('month', date) AS DATE) AS month, distributor, sum(revenue) AS revenue
+        FROM staged GROUP BY 1, 2),
+tot AS (SELECT month, sum(revenue) AS total FROM per GROUP BY month)
+SELECT p.month, p.distributor, CAST(p.revenue AS DECIMAL(38,2)) AS revenue,
+       CASE WHEN t.total = 0 THEN NULL ELSE CAST(p.revenue AS DOUBLE) / CAST(t.total AS DOUBLE) END AS share
+FROM per p JOIN tot t USING (month) WHERE p.distributor IS NOT NULL"""
+
 ORACLE_SQL = {
+    "weekend_revenue_share": WEEKEND_REVENUE_SHARE,
+    "distributor_monthly_share": DISTRIBUTOR_MONTHLY_SHARE,
     "title_normalize": TITLE_NORMALIZE,
     "metadata_title_key": METADATA_TITLE_KEY,
     "revenue_typed": REVENUE_TYPED,

@@ -155,11 +155,19 @@ class Warehouse:
     # -- the daily job -------------------------------------------------------
     def refresh(self, feed: DataFrame, replies: DataFrame, day: dt.date,
                 load_time: dt.datetime = ingest.DEFAULT_LOAD_TIME,
-                audit_time: dt.datetime = staging.DEFAULT_AS_OF) -> DataFrame:
-        """Load new feed rows, restage the whole raw layer, refresh the queue,
-        run the day's enrichment and rebuild the marts; returns row counts."""
+                audit_time: dt.datetime = staging.DEFAULT_AS_OF,
+                incremental_staging: bool = False) -> DataFrame:
+        """Load new feed rows, restage the raw layer, refresh the queue, run the
+        day's enrichment and rebuild the marts; returns row counts.
+
+        By default the whole raw layer is restaged; ``incremental_staging``
+        stages only days after the staged maximum instead, which keeps the
+        daily cost proportional to new data on a large raw layer."""
         self.load_feed(feed, load_time)
-        self.stage_all(audit_time)
+        if incremental_staging and self.tables.exists(STAGED):
+            self.stage_incremental(audit_time)
+        else:
+            self.stage_all(audit_time)
         self.refresh_queue()
         self.enrich(replies, day)
         self.rebuild_marts(audit_time)
