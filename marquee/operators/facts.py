@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from marquee.functions.calendar import iso_week
 from marquee.functions.keys import surrogate_key
 from marquee.functions.parsing import ratio
-from marquee.operators.joins import broadcast_if_small
+from marquee.operators.joins import is_small, restore_null_key, spread_null_key
 from marquee.operators.sequence import series_neighbors, series_neighbors_window
 from marquee.operators.staging import DEFAULT_AS_OF, as_of_literal
 
@@ -45,12 +45,18 @@ def daily_matches(staged: DataFrame, movies: DataFrame) -> DataFrame:
     NULL film columns. The film side is broadcast only after its size is
     checked; otherwise the join shuffles and adaptive execution splits skewed
     title partitions. Distributor and date keys are the dimensions' hashes of
-    the same text, so they need no join.
+    the same text, so they need no join. On the shuffle path, rows without a
+    title key get spread stand-in keys instead of all meeting in one task.
     """
     films = movies.select(
-        F.col("clean_title").alias("_film_title"), "imdb_id", "movie_key", "released_date")
-    films = broadcast_if_small(films.where(F.col("_film_title").isNotNull()))
-    joined = staged.join(films, staged["clean_title"] == films["_film_title"], "left")
+        F.col("clean_title").alias("_film_title"), "imdb_id", "movie_key", "released_date") \
+        .where(F.col("_film_title").isNotNull())
+    if is_small(films):
+        joined = staged.join(F.broadcast(films), staged["clean_title"] == films["_film_title"], "left")
+    else:
+        spread = spread_null_key(staged, "clean_title", ["id", "date", "original_title", "revenue"])
+        joined = restore_null_key(
+            spread.join(films, spread["clean_title"] == films["_film_title"], "left"), "clean_title")
     return joined.select(
         surrogate_key(F.col("id"), F.col("date")).alias("revenue_key"),
         surrogate_key(F.col("date")).alias("date_key"),

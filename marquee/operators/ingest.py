@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.parsing import feed_date, utc_day, utc_midnight
+from marquee.operators.joins import restore_null_key, spread_null_key
 
 FEED_SOURCE = "revenues_per_day"
 # Watermark of a source that was never loaded.
@@ -57,13 +58,20 @@ def new_feed_rows(feed: DataFrame, raw: DataFrame, watermark: dt.date,
     batch = (parsed_feed(feed).where(F.col("parsed_date") > F.lit(watermark))
              .select("id", F.col("parsed_date").alias("date"), "title", "revenue", "theaters",
                      "distributor"))
-    seen = raw.where(F.col("date") > F.lit(watermark)).select("id", "date")
+    seen = raw.where((F.col("date") > F.lit(watermark)) & F.col("id").isNotNull()).select("id", "date")
     loaded_at = F.current_timestamp() if as_of is None else F.lit(as_of).cast("timestamp")
-    return (batch.join(seen, ["id", "date"], "left_anti")
+    return (anti_join_on_record(batch, seen)
             .select("id", "date", "title", "revenue", "theaters", "distributor",
                     loaded_at.alias("ingestion_timestamp")))
 
 
+def anti_join_on_record(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """Rows whose (id, date) is not in ``seen``; a NULL id never matches.
+    NULL ids get spread stand-in keys so they do not pile up in one task."""
+    spread = spread_null_key(rows, "id", ["date", "title", "revenue", "theaters", "distributor"])
+    return restore_null_key(spread.join(seen, ["id", "date"], "left_anti"), "id")
+
+
 def batch_summary(batch: DataFrame) -> tuple[int, dt.date | None]:
     """Row count and newest date of a loaded batch (two scalars)."""
     row = batch.agg(F.count(F.lit(1)).alias("n"), F.max("date").alias("d")).first()
@@ -94,8 +102,9 @@ def unlanded_rows(feed: DataFrame, raw: DataFrame, watermark: dt.date) -> DataFr
     rows = (parsed_feed(feed).where(F.col("parsed_date") <= F.lit(watermark))
             .select("id", F.col("parsed_date").alias("date"), "title", "revenue", "theaters",
                     "distributor"))
-    seen = raw.where(F.col("date") <= F.lit(watermark)).select("id", "date")
-    return rows.join(seen, ["id", "date"], "left_anti")
+    seen = raw.where((F.col("date") <= F.lit(watermark)) & F.col("id").isNotNull()).select("id", "date")
+    return anti_join_on_record(rows, seen).select(
+        "id", "date", "title", "revenue", "theaters", "distributor")
 
 
 def load_history(raw: DataFrame, late_after_days: int = 2) -> DataFrame:

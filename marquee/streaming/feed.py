@@ -80,8 +80,9 @@ def load_feed_batch(warehouse: wh.Warehouse, batch: DataFrame, batch_id: int, wa
         raw = warehouse.spark.read.schema(schemas.RAW).parquet(*parts)
         span = rows.agg(F.min("date"), F.max("date")).first()
         if span[0] is not None:
-            seen = raw.where(F.col("date").between(F.lit(span[0]), F.lit(span[1]))).select("id", "date")
-            rows = rows.join(seen, ["id", "date"], "left_anti")
+            seen = raw.where(F.col("date").between(F.lit(span[0]), F.lit(span[1]))
+                             & F.col("id").isNotNull()).select("id", "date")
+            rows = ingest.anti_join_on_record(rows, seen)
     rows = rows.withColumn("ingestion_timestamp", F.current_timestamp())
     written_path = warehouse.tables.append(wh.RAW, rows, folder=folder)
     written = warehouse.spark.read.schema(schemas.RAW).parquet(written_path)

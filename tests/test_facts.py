@@ -111,3 +111,16 @@ def test_skew_safe_series_equal_plain_window(spark, sf0001):
     a = facts.fct_daily_revenues(matches, skew_safe=True).select(*cols)
     b = facts.fct_daily_revenues(matches, skew_safe=False).select(*cols)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_shuffle_join_path_gives_same_rows(spark, sf0001, monkeypatch):
+    from marquee.operators import joins
+    from marquee.plans.jobs import Inputs
+    i = Inputs(spark, sf0001)
+    broadcast_rows = facts.daily_matches(i.staged, i.movies)
+    monkeypatch.setattr(facts, "is_small", lambda df, max_rows=0: False)
+    shuffled = facts.daily_matches(i.staged, i.movies)
+    assert "BroadcastHashJoin" not in shuffled._jdf.queryExecution().executedPlan().toString() or \
+        spark.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+    assert broadcast_rows.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(broadcast_rows).count() == 0
+    assert joins.NULL_KEY_MARK.startswith("\u0000")
