@@ -149,11 +149,12 @@ def int_weekly_revenues(matches: DataFrame) -> DataFrame:
     """Weekly roll-up of matched daily rows per (film, calendar year, ISO week).
 
     Partial aggregation runs before the shuffle, so a film with many daily rows
-    ships at most one partial row per task and week.
+    ships at most one partial row per task and week. The film key is part of
+    the grouping (one key per film), which keeps the aggregate hash-based.
     """
     d = F.col("revenue_date")
     weekly = (matches.where(F.col("imdb_id").isNotNull())
-              .groupBy("imdb_id", F.year(d).cast("long").alias("year"),
+              .groupBy("imdb_id", "movie_key", F.year(d).cast("long").alias("year"),
                        iso_week(d).cast("int").alias("week_of_year_iso"))
               .agg(F.sum("revenue").cast("decimal(38,2)").alias("weekly_revenue"),
                    F.avg(F.col("theaters").cast("double")).alias("avg_weekly_theaters"),
@@ -163,8 +164,7 @@ def int_weekly_revenues(matches: DataFrame) -> DataFrame:
                    F.min(F.when(F.col("revenue") > 0, d)).alias("first_revenue_date"),
                    F.max(F.when(F.col("revenue") > 0, d)).alias("last_revenue_date"),
                    F.count_if(F.col("theaters") > 0).cast("long").alias("days_in_theaters"),
-                   F.max("released_date").alias("released_date"),
-                   F.max("movie_key").alias("movie_key")))
+                   F.max("released_date").alias("released_date")))
     theaters = F.col("avg_weekly_theaters")
     since = F.datediff("week_start_date", "released_date")
     week_no = (F.when(F.col("week_start_date") == F.col("released_date"), F.lit(1).cast("long"))

@@ -66,8 +66,12 @@ def predict(films: DataFrame, a: float, b: float) -> DataFrame:
 def lifetime_revenue_forecast(daily: DataFrame, movies: DataFrame, early_days: int = EARLY_DAYS,
                               ended_after_days: int = ENDED_AFTER_DAYS) -> DataFrame:
     """Forecast lifetime revenue of every current film (revenue within
-    ``ended_after_days`` of the latest day), trained on ended films."""
-    runs = film_runs(daily, early_days)
+    ``ended_after_days`` of the latest day), trained on ended films.
+
+    The per-film summary feeds three actions (latest day, fit, forecast), so
+    it is checkpointed once to the shared checkpoint folder (one row per film)
+    instead of recomputing the daily rows three times."""
+    runs = film_runs(daily, early_days).checkpoint(eager=True)
     latest = runs.agg(F.max("last_date")).first()[0]
     if latest is None:
         latest = dt.date(1970, 1, 1)
