@@ -24,14 +24,26 @@ def fiscal_quarter(d: Column) -> Column:
             .when(m.between(9, 11), 3).otherwise(4)).cast("int")
 
 
-def fiscal_year(d: Column) -> Column:
+def fiscal_year(d: Column, contiguous: bool = False) -> Column:
     """The calendar year for December-February, otherwise the next year (so a
-    December gets a smaller fiscal year than the November before it)."""
+    December gets a smaller fiscal year than the November before it).
+    ``contiguous`` numbers December with the following January instead, so a
+    fiscal year runs unbroken from March to February."""
     m = F.month(d)
     y = F.year(d).cast("long")
+    if contiguous:
+        return F.when(m.isin(1, 2), y).otherwise(y + 1)
     return F.when(m.isin(12, 1, 2), y).otherwise(y + 1)
 
 
+def week_year(d: Column, iso_year: bool = False) -> Column:
+    """The year paired with the ISO week: the calendar year by default, or the
+    ISO week-numbering year (2024-12-30 is then in 2025, week 1)."""
+    if iso_year:
+        return F.extract(F.lit("YEAROFWEEK"), d).cast("long")
+    return F.year(d).cast("long")
+
+
 def month_name(d: Column) -> Column:
     return F.date_format(d, "MMMM")
 

@@ -31,7 +31,11 @@ _TRAILING_YEAR = rf"{WS}+(?:19|20)\d{{2}}\z"
 _FIRST_NON_ALNUM = r"(?s)\A(.*?)[^a-zA-Z0-9 ]"
 
 
-def clean_feed_title(title: Column) -> Column:
+_ODD_CHAR = r"[^\w \t\n\f\r\-:']"
+_WS_RUN = rf"{WS}+"
+
+
+def clean_feed_title(title: Column, replace_all: bool = False) -> Column:
     """Matching key of a feed title; NULL stays NULL.
 
     1. cut from the first edition mark (with leading whitespace) to the end;
@@ -42,12 +46,19 @@ def clean_feed_title(title: Column) -> Column:
     5. collapse the first whitespace run to one space;
     6. drop a trailing 19xx/20xx year preceded by whitespace;
     7. trim spaces and lower-case.
+
+    ``replace_all`` applies steps 4 and 5 to every match instead of the
+    first one (every odd character becomes a space, every run collapses).
     """
     s1 = F.regexp_replace(title, _EDITION, "")
     s2 = F.regexp_replace(s1, _ANNIVERSARY, "")
     s3 = F.when(s2.rlike(_WRAPPED), s2).otherwise(F.regexp_replace(s2, _TRAILING_BRACKET, ""))
-    s4 = F.regexp_replace(s3, _FIRST_ODD_CHAR, "$1 ")
-    s5 = F.regexp_replace(s4, _FIRST_WS_RUN, "$1 ")
+    if replace_all:
+        s4 = F.regexp_replace(s3, _ODD_CHAR, " ")
+        s5 = F.regexp_replace(s4, _WS_RUN, " ")
+    else:
+        s4 = F.regexp_replace(s3, _FIRST_ODD_CHAR, "$1 ")
+        s5 = F.regexp_replace(s4, _FIRST_WS_RUN, "$1 ")
     s6 = F.regexp_replace(s5, _TRAILING_YEAR, "")
     return F.lower(F.trim(s6))
 

@@ -41,7 +41,7 @@ def calendar_span(dates: DataFrame, column: str = "date") -> tuple[dt.date, dt.d
 
 
 def dim_dates(spark: SparkSession, start: dt.date = CALENDAR_START,
-              end: dt.date = CALENDAR_END) -> DataFrame:
+              end: dt.date = CALENDAR_END, contiguous_fiscal_year: bool = False) -> DataFrame:
     """Calendar dimension: ISO weeks, weekend flag, English names, fiscal calendar."""
     d = F.col("date")
     return date_spine(spark, start, end).select(
@@ -58,7 +58,7 @@ def dim_dates(spark: SparkSession, start: dt.date = CALENDAR_START,
         (F.weekday(d) >= 5).alias("is_weekend"),
         cal.month_name(d).alias("month_name"),
         cal.day_name(d).alias("day_name"),
-        cal.fiscal_year(d).alias("fiscal_year"),
+        cal.fiscal_year(d, contiguous_fiscal_year).alias("fiscal_year"),
         cal.fiscal_quarter(d).alias("fiscal_quarter"),
     )
 

@@ -14,9 +14,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.calendar import iso_week
+from marquee.functions.calendar import iso_week, week_year
 from marquee.functions.keys import surrogate_key
 from marquee.functions.parsing import ratio
+from marquee.functions.titles import clean_feed_title
 from marquee.operators.joins import is_small, restore_null_key, spread_null_key
 from marquee.operators.sequence import series_neighbors, series_neighbors_window
 from marquee.operators.staging import DEFAULT_AS_OF, as_of_literal
@@ -38,7 +39,8 @@ FCT_WEEKLY_COLUMNS = ["imdb_id", "year", "week_of_year_iso", "week_number_since_
                       "released_date", "run_stage", "cumulative_revenue", "performance_category"]
 
 
-def daily_matches(staged: DataFrame, movies: DataFrame) -> DataFrame:
+def daily_matches(staged: DataFrame, movies: DataFrame, shared_title_key: bool = False,
+                  one_movie_per_title: bool = False) -> DataFrame:
     """Staged rows left-joined to films on equal cleaned title.
 
     A title shared by several films yields one row per film; unmatched rows keep
@@ -47,10 +49,20 @@ def daily_matches(staged: DataFrame, movies: DataFrame) -> DataFrame:
     title partitions. Distributor and date keys are the dimensions' hashes of
     the same text, so they need no join. On the shuffle path, rows without a
     title key get spread stand-in keys instead of all meeting in one task.
+
+    ``shared_title_key`` keys films with the feed's cleaning rule (applied to
+    the metadata title) so both sides are cleaned alike; ``one_movie_per_title``
+    keeps one film per key (latest year, then largest id) so a shared title
+    no longer multiplies rows.
     """
-    films = movies.select(
-        F.col("clean_title").alias("_film_title"), "imdb_id", "movie_key", "released_date") \
+    key = clean_feed_title(F.col("title")) if shared_title_key else F.col("clean_title")
+    films = movies.select(key.alias("_film_title"), "imdb_id", "movie_key", "released_date",
+                          *(["year"] if one_movie_per_title else [])) \
         .where(F.col("_film_title").isNotNull())
+    if one_movie_per_title:
+        best = F.max(F.struct(F.col("year"), F.col("imdb_id"), F.col("movie_key"), F.col("released_date")))
+        films = films.groupBy("_film_title").agg(best.alias("_f")) \
+            .select("_film_title", "_f.imdb_id", "_f.movie_key", "_f.released_date")
     if is_small(films):
         joined = staged.join(F.broadcast(films), staged["clean_title"] == films["_film_title"], "left")
     else:
@@ -145,16 +157,21 @@ def run_stage(week):
             .when(week <= 8, "Mid Run").otherwise("Late Run"))
 
 
-def int_weekly_revenues(matches: DataFrame) -> DataFrame:
+def int_weekly_revenues(matches: DataFrame, iso_year: bool = False, week_rule: str = "span") -> DataFrame:
     """Weekly roll-up of matched daily rows per (film, calendar year, ISO week).
 
     Partial aggregation runs before the shuffle, so a film with many daily rows
     ships at most one partial row per task and week. The film key is part of
     the grouping (one key per film), which keeps the aggregate hash-based.
+
+    ``iso_year`` pairs the ISO week with its ISO week-numbering year instead of
+    the calendar year. ``week_rule`` counts weeks since release as whole
+    7-day spans ('span', truncated toward zero) or as Monday boundaries crossed
+    ('monday').
     """
     d = F.col("revenue_date")
     weekly = (matches.where(F.col("imdb_id").isNotNull())
-              .groupBy("imdb_id", "movie_key", F.year(d).cast("long").alias("year"),
+              .groupBy("imdb_id", "movie_key", week_year(d, iso_year).alias("year"),
                        iso_week(d).cast("int").alias("week_of_year_iso"))
               .agg(F.sum("revenue").cast("decimal(38,2)").alias("weekly_revenue"),
                    F.avg(F.col("theaters").cast("double")).alias("avg_weekly_theaters"),
@@ -166,7 +183,13 @@ def int_weekly_revenues(matches: DataFrame) -> DataFrame:
                    F.count_if(F.col("theaters") > 0).cast("long").alias("days_in_theaters"),
                    F.max("released_date").alias("released_date")))
     theaters = F.col("avg_weekly_theaters")
-    since = F.datediff("week_start_date", "released_date")
+    if week_rule == "monday":
+        since = F.datediff(F.date_trunc("week", "week_start_date").cast("date"),
+                           F.date_trunc("week", "released_date").cast("date"))
+    elif week_rule == "span":
+        since = F.datediff("week_start_date", "released_date")
+    else:
+        raise ValueError(f"unknown week rule {week_rule!r}")
     week_no = (F.when(F.col("week_start_date") == F.col("released_date"), F.lit(1).cast("long"))
                .otherwise((since / 7).cast("long") + 1))
     return weekly.select(
@@ -182,13 +205,20 @@ def int_weekly_revenues(matches: DataFrame) -> DataFrame:
     )
 
 
-def performance_category(week, drop):
-    return (F.when(week == 1, "Opening").when(drop > 0.5, "Significant Drop")
+def performance_category(week, drop, label_growth: bool = False):
+    """First match: opening week, drop > 0.5, 0.2 to 0.5, below 0.2, else
+    'Unknown'. A negative drop (growth) falls under 'Stable' unless
+    ``label_growth`` tests it first and labels it 'Growth'."""
+    label = F.when(week == 1, "Opening")
+    if label_growth:
+        label = label.when(drop < 0, "Growth")
+    return (label.when(drop > 0.5, "Significant Drop")
             .when(drop.between(0.2, 0.5), "Moderate Drop").when(drop < 0.2, "Stable")
             .otherwise("Unknown"))
 
 
-def fct_weekly_revenues(weekly: DataFrame, as_of: dt.datetime | None = DEFAULT_AS_OF) -> DataFrame:
+def fct_weekly_revenues(weekly: DataFrame, as_of: dt.datetime | None = DEFAULT_AS_OF,
+                        label_growth: bool = False) -> DataFrame:
     """Weekly fact: week-over-week change, forward drop, running total, label.
 
     A film's weekly series is bounded by the calendar (a few thousand weeks at
@@ -224,6 +254,7 @@ def fct_weekly_revenues(weekly: DataFrame, as_of: dt.datetime | None = DEFAULT_A
         "days_in_week", "days_in_theaters", "week_start_date", "week_end_date",
         "first_revenue_date", "last_revenue_date", "released_date", "run_stage",
         "cumulative_revenue",
-        performance_category(F.col("week_number_since_release"), drop).alias("performance_category"),
+        performance_category(F.col("week_number_since_release"), drop, label_growth)
+        .alias("performance_category"),
         as_of_literal(as_of).alias("updated_at"),
     )
