@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text that stands for a NULL part of a key, so that NULL and '' hash apart.
-NULL_MARKER = "_dbt_utils_surrogate_key_null_"
+NULL_MARKER = "_null_key_part_"
 
 
 def surrogate_key(*parts: Column) -> Column:

@@ -66,7 +66,7 @@ def series_neighbors_window(df: DataFrame, series: str, order: list[Column], val
                             position: str = "position", previous: str = "previous",
                             following: str = "following") -> DataFrame:
     """The same result with one plain window per series, for series known to
-    be small and as the reference behaviour in tests."""
+    be small, and as the baseline the tests compare with."""
     w = Window.partitionBy(series).orderBy(*order)
     return (df.withColumn(position, F.row_number().over(w).cast("long"))
             .withColumn(previous, F.lag(value).over(w))

@@ -11,7 +11,7 @@ each named for what it computes.
 from __future__ import annotations
 
 WS = r"[ \t\n\f\r]"
-KEY_NULL = "'_dbt_utils_surrogate_key_null_'"
+KEY_NULL = "'_null_key_part_'"
 
 # Feed revenue and theater text read as numbers (NULL when unreadable).
 MONEY = r"""CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+(\.[0-9]+)?')
