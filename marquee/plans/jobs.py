@@ -145,7 +145,7 @@ def fct_daily_revenues(spark: SparkSession, data_dir: str) -> DataFrame:
     table, writes it partitioned by revenue month and returns the stored rows."""
     warehouse = _staged_warehouse(spark, data_dir, "fct-daily")
     warehouse.build_daily(AUDIT_TIME)
-    return warehouse.tables.read(wh.FCT_DAILY).select(*facts.DAILY_COLUMNS)
+    return warehouse.read(wh.FCT_DAILY).select(*facts.DAILY_COLUMNS)
 
 
 def int_weekly_revenues(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,10 +155,10 @@ def int_weekly_revenues(spark: SparkSession, data_dir: str) -> DataFrame:
 def fct_weekly_revenues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Builds the weekly fact, writes it partitioned by year and returns the
     stored rows."""
-    store = TableStore(spark, new_run_folder(spark, "fct-weekly"))
-    store.write(wh.FCT_WEEKLY, Inputs(spark, data_dir).weekly.hint("rebalance", "year"),
-                partition_by=["year"])
-    return store.read(wh.FCT_WEEKLY).select(*facts.FCT_WEEKLY_COLUMNS)
+    warehouse = wh.Warehouse(spark, new_run_folder(spark, "fct-weekly"))
+    warehouse.tables.write(wh.FCT_WEEKLY, Inputs(spark, data_dir).weekly.hint("rebalance", "year"),
+                           partition_by=["year"])
+    return warehouse.read(wh.FCT_WEEKLY).select(*facts.FCT_WEEKLY_COLUMNS)
 
 
 # -- title, distributor and market analyses ------------------------------------------

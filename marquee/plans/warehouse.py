@@ -39,6 +39,9 @@ REFRESH_TABLES = [RAW, LOG, STAGED, QUEUE, STORE, USAGE] + MARTS
 SEED_TABLES = {RAW: "revenue_landed", LOG: "ingestion_log", STORE: "metadata_store",
                QUEUE: "fetch_queue", USAGE: "api_usage"}
 
+# Types of partition columns, which Parquet keeps only in folder names.
+PARTITION_TYPES = {FCT_DAILY: {"revenue_month": "date"}, FCT_WEEKLY: {"year": "bigint"}}
+
 SCHEMAS = {RAW: schemas.RAW, LOG: schemas.INGESTION_LOG, STAGED: schemas.STAGED,
            QUEUE: schemas.FETCH_QUEUE, STORE: schemas.METADATA_STORE, USAGE: schemas.API_USAGE}
 
@@ -60,7 +63,10 @@ class Warehouse:
         return wh
 
     def read(self, name: str) -> DataFrame:
-        return self.tables.read(name, SCHEMAS.get(name))
+        df = self.tables.read(name, SCHEMAS.get(name))
+        for column, kind in PARTITION_TYPES.get(name, {}).items():
+            df = df.withColumn(column, F.col(column).cast(kind))
+        return df
 
     # -- raw layer -------------------------------------------------------
     def load_feed(self, feed: DataFrame, as_of: dt.datetime = ingest.DEFAULT_LOAD_TIME,
@@ -140,11 +146,11 @@ class Warehouse:
 
     def build_weekly(self, as_of: dt.datetime = staging.DEFAULT_AS_OF) -> None:
         """Write the weekly fact (partitioned by year) from the stored daily fact."""
-        weekly = facts.fct_weekly_revenues(facts.int_weekly_revenues(self.tables.read(FCT_DAILY)), as_of)
+        weekly = facts.fct_weekly_revenues(facts.int_weekly_revenues(self.read(FCT_DAILY)), as_of)
         self.tables.write(FCT_WEEKLY, weekly.hint("rebalance", "year"), partition_by=["year"])
 
     def marts(self) -> dict[str, DataFrame]:
-        return {name: self.tables.read(name) for name in MARTS}
+        return {name: self.read(name) for name in MARTS}
 
     def row_counts(self, names: list[str]) -> DataFrame:
         """(table_name, row_count) of the given tables as they are now."""
