@@ -266,3 +266,19 @@ def distributor_monthly_share(staged: DataFrame) -> DataFrame:
             .where(F.col("distributor").isNotNull())
             .select("month", "distributor", F.col("revenue").cast("decimal(38,2)").alias("revenue"),
                     ratio(F.col("revenue"), F.col("_total")).alias("share")))
+
+
+def holdover_by_release_month(weekly: DataFrame, movies: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """How well films hold their audience, by calendar month of release: the
+    approximate median ratio of a week's revenue to the previous week's
+    (weeks after the opening week with positive previous revenue), with the
+    number of film weeks behind it."""
+    films = movies.where(F.col("released_date").isNotNull()).select(
+        "imdb_id", F.month("released_date").cast("int").alias("release_month"))
+    held = (weekly.where((F.col("week_number_since_release") > 1) & (F.col("previous_week_revenue") > 0))
+            .select("imdb_id", ratio(F.col("weekly_revenue"), F.col("previous_week_revenue")).alias("held"))
+            .where(F.col("held").isNotNull()))
+    return (held.join(broadcast_if_small(films), "imdb_id")
+            .groupBy("release_month")
+            .agg(F.count(F.lit(1)).cast("long").alias("film_weeks"),
+                 F.percentile_approx("held", 0.5, accuracy).alias("median_holdover")))

@@ -248,6 +248,11 @@ def distributor_monthly_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.distributor_monthly_share(Inputs(spark, data_dir).staged)
 
 
+def holdover_by_release_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return analytics.holdover_by_release_month(i.weekly, i.movies)
+
+
 def lifetime_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
     return forecast_lifetime(i.daily_base, i.movies)

@@ -76,7 +76,9 @@ class Warehouse:
         log = self.read(LOG)
         watermark = ingest.watermark_day(log, source)
         batch = ingest.new_feed_rows(feed, self.read(RAW), watermark, as_of)
-        folder = self.tables.append(RAW, batch)
+        # Sorted by day inside each file, so the date bound of later loads'
+        # anti joins skips row groups through Parquet statistics.
+        folder = self.tables.append(RAW, batch.sortWithinPartitions("date", "id"))
         written = self.spark.read.schema(schemas.RAW).parquet(folder)
         rows, newest = ingest.batch_summary(written)
         if rows:

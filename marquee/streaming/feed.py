@@ -83,7 +83,7 @@ def load_feed_batch(warehouse: wh.Warehouse, batch: DataFrame, batch_id: int, wa
             seen = raw.where(F.col("date").between(F.lit(span[0]), F.lit(span[1]))
                              & F.col("id").isNotNull()).select("id", "date")
             rows = ingest.anti_join_on_record(rows, seen)
-    rows = rows.withColumn("ingestion_timestamp", F.current_timestamp())
+    rows = rows.withColumn("ingestion_timestamp", F.current_timestamp()).sortWithinPartitions("date", "id")
     written_path = warehouse.tables.append(wh.RAW, rows, folder=folder)
     written = warehouse.spark.read.schema(schemas.RAW).parquet(written_path)
     n, newest = ingest.batch_summary(written)

@@ -45,3 +45,20 @@ def test_quantile_ranks_within_one_percent(spark, sf001):
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks, (stage, col)
             assert min(abs(r - target) for r in ranks) <= max(1, 0.01 * n), (stage, col)
+
+
+def test_holdover_median_is_a_true_median(spark, sf001):
+    i = Inputs(spark, sf001)
+    got = {r["release_month"]: r for r in analytics.holdover_by_release_month(i.weekly, i.movies).collect()}
+    films = {r["imdb_id"]: r["released_date"].month for r in i.movies.where(F.col("released_date").isNotNull()).collect()}
+    values = {}
+    for r in i.weekly.where((F.col("week_number_since_release") > 1) & (F.col("previous_week_revenue") > 0)).collect():
+        if r["imdb_id"] in films and r["weekly_revenue"] is not None:
+            values.setdefault(films[r["imdb_id"]], []).append(float(r["weekly_revenue"]) / float(r["previous_week_revenue"]))
+    assert set(got) == set(values)
+    for month, vals in values.items():
+        vals.sort()
+        n = len(vals)
+        assert got[month]["film_weeks"] == n
+        ranks = [k + 1 for k, v in enumerate(vals) if abs(v - got[month]["median_holdover"]) < 1e-12]
+        assert ranks and min(abs(r - math.ceil(0.5 * n)) for r in ranks) <= max(1, 0.01 * n)
