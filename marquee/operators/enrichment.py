@@ -36,11 +36,11 @@ def fetch_due(queue: DataFrame, as_of: dt.date, ttl_days: int = REFETCH_AFTER_DA
     fetched, failed = F.col("omdb_last_fetched_date"), F.col("omdb_last_error_date")
     due = queue.where(F.col("clean_title").isNotNull()
                       & (fetched.isNull() | (fetched < cut)) & (failed.isNull() | (failed < cut)))
+    # Newest revenue day first, unknown days last, then title.
     newest_first = F.coalesce(-F.unix_date("max_date"), F.lit(2**31 - 1))
-    ranked = series_neighbors(due.withColumn("_all", F.lit(0)), "_all",
-                              [F.col("max_date").desc_nulls_last(), F.col("clean_title").asc()],
-                              "clean_title", [newest_first, F.substring("clean_title", 1, 1)],
-                              position="rank")
+    keyed = due.withColumn("_all", F.lit(0)).withColumn("_newest", newest_first)
+    ranked = series_neighbors(keyed, "_all", ["_newest", "clean_title"], "clean_title",
+                              [F.col("_newest"), F.substring("clean_title", 1, 1)], position="rank")
     return ranked.select("clean_title", "max_date", "rank")
 
 

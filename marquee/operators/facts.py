@@ -118,9 +118,7 @@ def fct_daily_revenues(matches: DataFrame, as_of: dt.datetime | None = DEFAULT_A
     series = (F.when(F.col("imdb_id").isNotNull(), F.concat(F.lit("film:"), F.col("imdb_id")))
               .when(F.col("clean_title").isNotNull(), F.concat(F.lit("title:"), F.col("clean_title")))
               .otherwise(F.lit("none")))
-    order = [F.col("revenue_date").asc_nulls_first(), F.col("id").asc_nulls_first(),
-             F.col("revenue").asc_nulls_first(), F.col("theaters").asc_nulls_first(),
-             F.col("distributor").asc_nulls_first(), F.col("original_title").asc_nulls_first()]
+    order = ["revenue_date", "id", "revenue", "theaters", "distributor", "original_title"]
     names = dict(position="day_number", previous="_prev_revenue", following="_next_revenue")
     base = matches.withColumn("_series", series)
     if skew_safe:

@@ -6,8 +6,10 @@ title is missing) would land on one executor. ``series_neighbors`` cuts each
 series into *slices*: groups of rows sharing caller-given slice keys that never
 decrease along the series order (for daily revenue: the day and the first
 characters of the record id). Positions and previous/next values are computed
-inside each slice with an ordinary window, then fixed at slice borders from a
-summary with one row per slice. Slices are defined by the data, so every
+inside each slice with an ordinary window; each slice's size and its first and
+last rows come from an aggregate that combines map-side (one partial row per
+slice and task), and a window over those slice summaries gives every slice its
+offset and outer neighbours. Slices are defined by the data, so every
 recomputation (for example after an executor is lost) yields the same rows.
 """
 
@@ -17,34 +19,33 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def series_neighbors(df: DataFrame, series: str, order: list[Column], value: str,
+def series_neighbors(df: DataFrame, series: str, order: list[str], value: str,
                      slice_by: list[Column], position: str = "position",
                      previous: str = "previous", following: str = "following") -> DataFrame:
     """Add the 1-based position of each row in its series and the previous and
     next row's ``value``.
 
-    ``series`` is a non-NULL column naming the series. ``order`` sorts rows in a
-    series and should be total. ``slice_by`` are expressions whose values never
-    decrease along ``order`` when compared in sequence ascending with NULLs
-    first; each distinct combination is one slice processed by one task.
-    ``df`` is read twice (rows and slice borders), so pass a stored or cheap
-    frame when its lineage is expensive.
+    ``series`` is a non-NULL column naming the series. ``order`` names the
+    columns that sort a series, ascending with NULLs first; it should be total
+    (include ``value`` where ties could differ in it). ``slice_by`` are
+    expressions whose values never decrease along ``order`` (compared the same
+    way); each distinct combination is one slice, processed by one task.
     """
     names = [f"_k{i}" for i in range(len(slice_by))]
     sliced = df.select("*", *[e.alias(n) for e, n in zip(slice_by, names)]) \
         .withColumn("_slice", F.struct(*names))
-    local = Window.partitionBy(series, "_slice").orderBy(*order)
+    sort = [F.col(c).asc_nulls_first() for c in order]
+
+    local = Window.partitionBy(series, "_slice").orderBy(*sort)
     rows = (sliced
             .withColumn("_lpos", F.row_number().over(local))
             .withColumn("_lprev", F.lag(value).over(local))
             .withColumn("_lnext", F.lead(value).over(local)))
 
-    # One row per slice: its size and the values at both ends, then each
-    # slice's offset and outer neighbours along the series.
-    edges = (rows.groupBy(series, "_slice", *names)
-             .agg(F.count(F.lit(1)).alias("_cnt"),
-                  F.min(F.struct("_lpos", F.col(value).alias("v")))["v"].alias("_first"),
-                  F.max(F.struct("_lpos", F.col(value).alias("v")))["v"].alias("_last")))
+    ends = F.struct(*[F.col(c) for c in order], F.col(value).alias("_v"))
+    edges = (sliced.groupBy(series, "_slice", *names)
+             .agg(F.count(F.lit(1)).alias("_cnt"), F.min(ends)["_v"].alias("_first"),
+                  F.max(ends)["_v"].alias("_last")))
     across = Window.partitionBy(series).orderBy(*[F.col(n).asc_nulls_first() for n in names])
     edges = (edges
              .withColumn("_offset", F.coalesce(
@@ -53,6 +54,8 @@ def series_neighbors(df: DataFrame, series: str, order: list[Column], value: str
              .withColumn("_after", F.lead("_first").over(across))
              .select(series, "_slice", "_cnt", "_offset", "_before", "_after"))
 
+    # A struct key matches NULL fields as equal, and the rows keep the
+    # partitioning of their window, so only the slice summaries move.
     fixed = rows.join(edges, [series, "_slice"], "inner")
     return (fixed
             .withColumn(position, (F.col("_lpos") + F.col("_offset")).cast("long"))
@@ -62,12 +65,12 @@ def series_neighbors(df: DataFrame, series: str, order: list[Column], value: str
             .drop(*names, "_slice", "_lpos", "_lprev", "_lnext", "_cnt", "_offset", "_before", "_after"))
 
 
-def series_neighbors_window(df: DataFrame, series: str, order: list[Column], value: str,
+def series_neighbors_window(df: DataFrame, series: str, order: list[str], value: str,
                             position: str = "position", previous: str = "previous",
                             following: str = "following") -> DataFrame:
     """The same result with one plain window per series, for series known to
     be small, and as the baseline the tests compare with."""
-    w = Window.partitionBy(series).orderBy(*order)
+    w = Window.partitionBy(series).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     return (df.withColumn(position, F.row_number().over(w).cast("long"))
             .withColumn(previous, F.lag(value).over(w))
             .withColumn(following, F.lead(value).over(w)))
