@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.joins import broadcast_if_small
+from marquee.sources.tables import ensure_checkpoint_dir
 
 EARLY_DAYS = 14
 ENDED_AFTER_DAYS = 30
@@ -71,6 +72,7 @@ def lifetime_revenue_forecast(daily: DataFrame, movies: DataFrame, early_days: i
     The per-film summary feeds three actions (latest day, fit, forecast), so
     it is checkpointed once to the shared checkpoint folder (one row per film)
     instead of recomputing the daily rows three times."""
+    ensure_checkpoint_dir(daily.sparkSession)
     runs = film_runs(daily, early_days).checkpoint(eager=True)
     latest = runs.agg(F.max("last_date")).first()[0]
     if latest is None:

@@ -59,6 +59,17 @@ def work_root(spark: SparkSession) -> str:
     return root
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure ``DataFrame.checkpoint`` has a folder: the context's own, or
+    one under the shared work root."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    folder = os.path.join(work_root(spark), "checkpoints")
+    spark.sparkContext.setCheckpointDir(folder)
+    return spark.sparkContext.getCheckpointDir() or folder
+
+
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run's tables under the shared work root."""
     return os.path.join(work_root(spark), f"{label}-{uuid.uuid4().hex}")
