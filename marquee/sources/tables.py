@@ -78,17 +78,17 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
 class TableStore:
     """Named tables under one root folder, each a manifest of Parquet folders.
 
-    A table's ``_CURRENT`` file lists the folders (or files) that make up its
-    current state, one per line. ``write`` replaces the table with one new
-    folder; ``append`` writes a new folder and adds it to the list, so existing
-    files are never rewritten and a reader of the old list keeps a consistent
-    view; ``adopt`` makes existing Parquet data the table's first state
-    without copying it. The list is replaced by writing a new file and renaming
-    it, after the data is fully written, so a crash leaves the old state
-    current.
+    A table's manifest lists the folders (or files) that make up its current
+    state. Manifests are numbered versions under ``<table>/_manifest``; the
+    highest number is current, and a new version is written under a temporary
+    name and then renamed, after the data it names is fully written. Nothing is
+    ever deleted or overwritten: ``write`` adds a new folder and a manifest
+    naming only it, ``append`` adds a folder to the list, ``adopt`` names
+    existing Parquet data without copying it. A crash leaves the previous
+    version current, and a reader keeps the version it started with.
     """
 
-    POINTER = "_CURRENT"
+    MANIFEST = "_manifest"
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -100,10 +100,25 @@ class TableStore:
         fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return jvm, fs, jpath
 
-    def _read_lines(self, path: str) -> list[str] | None:
-        jvm, fs, jpath = self._hadoop(path)
+    def _manifest_dir(self, name: str) -> str:
+        return os.path.join(self.root, name, self.MANIFEST)
+
+    def _versions(self, name: str) -> list[int]:
+        _, fs, jpath = self._hadoop(self._manifest_dir(name))
         if not fs.exists(jpath):
-            return None
+            return []
+        found = []
+        for status in fs.listStatus(jpath):
+            base = status.getPath().getName()
+            if base.startswith("v-") and base[2:].isdigit():
+                found.append(int(base[2:]))
+        return sorted(found)
+
+    def parts(self, name: str) -> list[str]:
+        versions = self._versions(name)
+        if not versions:
+            return []
+        jvm, fs, jpath = self._hadoop(os.path.join(self._manifest_dir(name), f"v-{versions[-1]:012d}"))
         stream = fs.open(jpath)
         try:
             reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
@@ -117,23 +132,19 @@ class TableStore:
         finally:
             stream.close()
 
-    def _write_lines(self, path: str, lines: list[str]) -> None:
-        jvm, fs, jpath = self._hadoop(path)
-        tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.tmp-{uuid.uuid4().hex}")
-        out = fs.create(tmp, True)
+    def _publish(self, name: str, parts: list[str]) -> None:
+        versions = self._versions(name)
+        number = (versions[-1] + 1) if versions else 1
+        final = os.path.join(self._manifest_dir(name), f"v-{number:012d}")
+        jvm, fs, jfinal = self._hadoop(final)
+        tmp = jvm.org.apache.hadoop.fs.Path(f"{final}.tmp-{uuid.uuid4().hex}")
+        out = fs.create(tmp, False)
         try:
-            out.write(bytearray("\n".join(lines).encode("utf-8")))
+            out.write(bytearray("\n".join(parts).encode("utf-8")))
         finally:
             out.close()
-        if fs.exists(jpath):
-            fs.delete(jpath, False)
-        fs.rename(tmp, jpath)
-
-    def _pointer(self, name: str) -> str:
-        return os.path.join(self.root, name, self.POINTER)
-
-    def parts(self, name: str) -> list[str]:
-        return self._read_lines(self._pointer(name)) or []
+        if not fs.rename(tmp, jfinal):
+            raise RuntimeError(f"table {name} was changed concurrently (version {number} exists)")
 
     def exists(self, name: str) -> bool:
         return bool(self.parts(name))
@@ -149,7 +160,7 @@ class TableStore:
 
     def adopt(self, name: str, path: str) -> None:
         """Make existing Parquet data at ``path`` the table's current state."""
-        self._write_lines(self._pointer(name), [path])
+        self._publish(name, [path])
 
     def _new_folder(self, name: str, label: str) -> str:
         return os.path.join(self.root, name, f"{label}-{uuid.uuid4().hex}")
@@ -161,16 +172,22 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        self._write_lines(self._pointer(name), [path])
+        self._publish(name, [path])
         return path
 
-    def append(self, name: str, df: DataFrame, folder: str | None = None) -> str:
-        """Add ``df`` as a new folder of the table. ``folder`` names the folder
-        (for example after a stream batch) so that a replay overwrites the same
-        folder instead of adding a second copy."""
-        path = os.path.join(self.root, name, folder) if folder else self._new_folder(name, "part")
-        df.write.mode("overwrite").parquet(path)
+    def append(self, name: str, df: DataFrame, label: str | None = None) -> str:
+        """Add ``df`` as a new folder of the table. A ``label`` (for example a
+        stream batch id) replaces any earlier folder with the same label in
+        the manifest, so a replayed batch is counted once."""
+        path = self._new_folder(name, label or "part")
+        df.write.mode("errorifexists").parquet(path)
         parts = self.parts(name)
-        if path not in parts:
-            self._write_lines(self._pointer(name), parts + [path])
+        if label:
+            parts = [p for p in parts if not labelled(p, label)]
+        self._publish(name, parts + [path])
         return path
+
+
+def labelled(path: str, label: str) -> bool:
+    """Whether a table folder was appended under ``label``."""
+    return os.path.basename(path.rstrip("/")).startswith(f"{label}-")

@@ -2,10 +2,10 @@
 
 * ``start_feed_ingest`` loads new feed records into the raw layer batch by
   batch (``foreachBatch``): rows after the load watermark, one row per
-  (id, date) not yet loaded. Each micro-batch writes to a folder named after
-  its batch id, so a batch replayed after a crash overwrites its own output
-  instead of adding it twice, and the anti join of a replayed batch ignores
-  that folder.
+  (id, date) not yet loaded. Each micro-batch writes a folder labelled with
+  its batch id; a batch replayed after a crash writes a new folder that
+  replaces the earlier one in the table's manifest instead of adding it
+  twice, and its anti join ignores folders with its own label.
 * ``start_daily_totals`` keeps running per-day totals in the state store and
   rewrites the (calendar-bounded) result table after each micro-batch.
 * ``start_distinct_feed`` drops exact repeats with streaming deduplication and
@@ -30,7 +30,7 @@ from marquee.functions.parsing import feed_date, money
 from marquee.operators import ingest
 from marquee.plans import warehouse as wh
 from marquee.sources import schemas
-from marquee.sources.tables import TableStore
+from marquee.sources.tables import TableStore, labelled
 
 FEED_GLOB = "*.parquet"
 
@@ -64,7 +64,7 @@ def _stream_watermark(warehouse: wh.Warehouse, checkpoint: str) -> dt.date:
 def load_feed_batch(warehouse: wh.Warehouse, batch: DataFrame, batch_id: int, watermark: dt.date,
                     source: str = ingest.FEED_SOURCE) -> None:
     """Load one micro-batch of feed rows into the raw layer and move the log."""
-    folder = f"stream-batch-{batch_id:012d}"
+    label = f"stream-batch-{batch_id:012d}"
     parsed = (batch.withColumn("date_parsed", feed_date(F.col("date")))
               .where(F.col("date_parsed") > F.lit(watermark)))
     # One row per (id, date); the kept row is chosen deterministically so a
@@ -75,7 +75,7 @@ def load_feed_batch(warehouse: wh.Warehouse, batch: DataFrame, batch_id: int, wa
     anonymous = parsed.where(F.col("id").isNull()).select(
         "id", F.col("date_parsed").alias("date"), "title", "revenue", "theaters", "distributor")
     rows = keyed.unionByName(anonymous)
-    parts = [p for p in warehouse.tables.parts(wh.RAW) if os.path.basename(p) != folder]
+    parts = [p for p in warehouse.tables.parts(wh.RAW) if not labelled(p, label)]
     if parts:
         raw = warehouse.spark.read.schema(schemas.RAW).parquet(*parts)
         span = rows.agg(F.min("date"), F.max("date")).first()
@@ -84,7 +84,7 @@ def load_feed_batch(warehouse: wh.Warehouse, batch: DataFrame, batch_id: int, wa
                              & F.col("id").isNotNull()).select("id", "date")
             rows = ingest.anti_join_on_record(rows, seen)
     rows = rows.withColumn("ingestion_timestamp", F.current_timestamp()).sortWithinPartitions("date", "id")
-    written_path = warehouse.tables.append(wh.RAW, rows, folder=folder)
+    written_path = warehouse.tables.append(wh.RAW, rows, label=label)
     written = warehouse.spark.read.schema(schemas.RAW).parquet(written_path)
     n, newest = ingest.batch_summary(written)
     if n:

@@ -65,7 +65,7 @@ def test_ingest_stream_restarts_without_duplicates(spark, tmp_path):
     assert log["last_ingested_date"].astimezone(UTC) == dt.datetime(2024, 1, 9, tzinfo=UTC)
 
 
-def test_replayed_batch_overwrites_its_own_output(spark, tmp_path):
+def test_replayed_batch_is_counted_once(spark, tmp_path):
     warehouse = _warehouse(spark, str(tmp_path / "wh"))
     batch = spark.createDataFrame(FILE_1, schemas.FEED)
     streams.load_feed_batch(warehouse, batch, 0, D(2024, 1, 2))
