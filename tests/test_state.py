@@ -173,3 +173,14 @@ def test_fetch_replies_with_fake_service(spark):
     replies = enrichment.fetch_replies(due, lookup, D(2024, 3, 15), partitions=2)
     got = {r["request_title"]: r["outcome"] for r in enrichment.classify_replies(replies).collect()}
     assert got == {"a": "stored", "b": "error"}
+
+
+def test_fetch_due_long_queue_path_matches(spark, monkeypatch):
+    queue = spark.range(3000).select(
+        F.concat(F.lit("t"), F.col("id").cast("string")).alias("clean_title"),
+        F.when(F.col("id") % 7 == 0, None).otherwise(F.date_add(F.lit(D(2024, 1, 1)), (F.col("id") % 90).cast("int"))).alias("max_date"),
+        F.lit(None).cast("date").alias("omdb_last_fetched_date"), F.lit(None).cast("date").alias("omdb_last_error_date"))
+    small = enrichment.fetch_due(queue, D(2024, 6, 1))
+    monkeypatch.setattr(enrichment, "SINGLE_WINDOW_MAX_ROWS", 10)
+    large = enrichment.fetch_due(queue, D(2024, 6, 1))
+    assert small.exceptAll(large).count() == 0 and large.exceptAll(small).count() == 0
