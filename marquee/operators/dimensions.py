@@ -40,13 +40,12 @@ def calendar_span(dates: DataFrame, column: str = "date") -> tuple[dt.date, dt.d
     return start, end
 
 
-def dim_dates(spark: SparkSession, start: dt.date = CALENDAR_START,
-              end: dt.date = CALENDAR_END, contiguous_fiscal_year: bool = False) -> DataFrame:
-    """Calendar dimension: ISO weeks, weekend flag, English names, fiscal calendar."""
+def calendar_attributes() -> list:
+    """Columns over ``date``: year, month, day, ISO weekday (Monday = 1),
+    quarter, day of year, ISO week (twice), weekend flag, English month and
+    day names."""
     d = F.col("date")
-    return date_spine(spark, start, end).select(
-        surrogate_key(d).alias("date_key"),
-        d,
+    return [
         F.year(d).cast("long").alias("year"),
         F.month(d).cast("long").alias("month"),
         F.dayofmonth(d).cast("long").alias("day"),
@@ -58,9 +57,23 @@ def dim_dates(spark: SparkSession, start: dt.date = CALENDAR_START,
         (F.weekday(d) >= 5).alias("is_weekend"),
         cal.month_name(d).alias("month_name"),
         cal.day_name(d).alias("day_name"),
-        cal.fiscal_year(d, contiguous_fiscal_year).alias("fiscal_year"),
-        cal.fiscal_quarter(d).alias("fiscal_quarter"),
-    )
+    ]
+
+
+def fiscal_calendar(contiguous_fiscal_year: bool = False) -> list:
+    """Columns over ``date``: fiscal year and quarter of the March-start
+    fiscal calendar."""
+    d = F.col("date")
+    return [cal.fiscal_year(d, contiguous_fiscal_year).alias("fiscal_year"),
+            cal.fiscal_quarter(d).alias("fiscal_quarter")]
+
+
+def dim_dates(spark: SparkSession, start: dt.date = CALENDAR_START,
+              end: dt.date = CALENDAR_END, contiguous_fiscal_year: bool = False) -> DataFrame:
+    """Calendar dimension: ISO weeks, weekend flag, English names, fiscal calendar."""
+    spine = date_spine(spark, start, end)
+    return spine.select(surrogate_key(F.col("date")).alias("date_key"), "date",
+                        *calendar_attributes(), *fiscal_calendar(contiguous_fiscal_year))
 
 
 def distributor_tier(total_revenue):

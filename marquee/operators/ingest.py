@@ -43,6 +43,12 @@ def watermark_day(log: DataFrame, source: str = FEED_SOURCE) -> dt.date:
     return row["day"]
 
 
+def source_scan(source: DataFrame, as_of: dt.datetime | None = DEFAULT_LOAD_TIME) -> DataFrame:
+    """Every column of a source table plus the load time as ``ingestion_timestamp``."""
+    loaded_at = F.current_timestamp() if as_of is None else F.lit(as_of).cast("timestamp")
+    return source.select(*source.columns, loaded_at.alias("ingestion_timestamp"))
+
+
 def parsed_feed(feed: DataFrame) -> DataFrame:
     """Feed rows with their parsed revenue day in ``parsed_date`` (NULL when unreadable)."""
     return feed.withColumn("parsed_date", feed_date(F.col("date")))
@@ -59,10 +65,8 @@ def new_feed_rows(feed: DataFrame, raw: DataFrame, watermark: dt.date,
              .select("id", F.col("parsed_date").alias("date"), "title", "revenue", "theaters",
                      "distributor"))
     seen = raw.where((F.col("date") > F.lit(watermark)) & F.col("id").isNotNull()).select("id", "date")
-    loaded_at = F.current_timestamp() if as_of is None else F.lit(as_of).cast("timestamp")
-    return (anti_join_on_record(batch, seen)
-            .select("id", "date", "title", "revenue", "theaters", "distributor",
-                    loaded_at.alias("ingestion_timestamp")))
+    new = anti_join_on_record(batch, seen).select("id", "date", "title", "revenue", "theaters", "distributor")
+    return source_scan(new, as_of)
 
 
 def anti_join_on_record(rows: DataFrame, seen: DataFrame) -> DataFrame:
