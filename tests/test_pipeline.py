@@ -1,7 +1,5 @@
 """The daily refresh over a warehouse started from the sf0.001 tables."""
 
-import datetime as dt
-
 from marquee.plans import jobs
 from marquee.plans import warehouse as wh
 from marquee.sources.tables import new_run_folder

@@ -2,9 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
-from marquee.operators import facts, ingest, reports
+from marquee.operators import ingest, reports
 from marquee.plans import jobs
 from marquee.plans import warehouse as wh
 from marquee.sources.tables import new_run_folder
