@@ -183,3 +183,23 @@ def test_fetch_due_long_queue_path_matches(spark, monkeypatch):
     monkeypatch.setattr(enrichment, "SINGLE_WINDOW_MAX_ROWS", 10)
     large = enrichment.fetch_due(queue, D(2024, 6, 1))
     assert small.exceptAll(large).count() == 0 and large.exceptAll(small).count() == 0
+
+
+def test_live_enrichment_with_budget(spark, tmp_path):
+    day = D(2024, 3, 15)
+    queue = spark.createDataFrame([(t, D(2024, 1, 10 - i), None, None) for i, t in enumerate(["a", "b", "c"])],
+                                  schemas.FETCH_QUEUE)
+    store = TableStore(spark, str(tmp_path))
+    store.write(wh.QUEUE, queue)
+    store.write(wh.STORE, spark.createDataFrame([], schemas.METADATA_STORE))
+    store.write(wh.USAGE, spark.createDataFrame([], schemas.API_USAGE))
+    warehouse = wh.Warehouse(spark, str(tmp_path))
+
+    def lookup(title):  # a stand-in for the metadata service
+        return (200, FOUND) if title == "a" else (500, None)
+
+    outcomes = {r["clean_title"]: r["outcome"] for r in warehouse.enrich(None, day, lookup=lookup, budget=2).collect()}
+    assert outcomes == {"a": "stored", "b": "error"}
+    q = {r[0]: (r[2], r[3]) for r in warehouse.read(wh.QUEUE).collect()}
+    assert q == {"a": (day, None), "b": (None, day), "c": (None, None)}
+    assert warehouse.read(wh.USAGE).first()["request_count"] == 2
