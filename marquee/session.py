@@ -13,6 +13,14 @@ RECOMMENDED = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Scan splits and post-shuffle partitions sized for large inputs: fewer,
+    # fuller tasks that still fit executor memory; adaptive execution merges
+    # small shuffle partitions up to the advisory size and splits skewed ones.
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # Broadcasts stay bounded: the jobs broadcast dimensions only after a row
+    # count check, and the planner's own size-based choice stays modest.
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
     # Streaming deduplication keeps every distinct record; RocksDB keeps that
     # state off the JVM heap.
     "spark.sql.streaming.stateStore.providerClass":
