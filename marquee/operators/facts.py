@@ -158,9 +158,11 @@ def run_stage(week):
 def int_weekly_revenues(matches: DataFrame, iso_year: bool = False, week_rule: str = "span") -> DataFrame:
     """Weekly roll-up of matched daily rows per (film, calendar year, ISO week).
 
-    Partial aggregation runs before the shuffle, so a film with many daily rows
-    ships at most one partial row per task and week. The film key is part of
-    the grouping (one key per film), which keeps the aggregate hash-based.
+    Rows are first combined per film and day (partially, before the shuffle),
+    so a film ships at most one partial row per task and day. The film-day
+    rows -- bounded by the calendar -- are then hash-partitioned by film, and
+    both the weekly grouping and the weekly fact's per-film window reuse that
+    partitioning without another shuffle.
 
     ``iso_year`` pairs the ISO week with its ISO week-numbering year instead of
     the calendar year. ``week_rule`` counts weeks since release as whole
@@ -168,18 +170,27 @@ def int_weekly_revenues(matches: DataFrame, iso_year: bool = False, week_rule: s
     ('monday').
     """
     d = F.col("revenue_date")
-    weekly = (matches.where(F.col("imdb_id").isNotNull())
-              .groupBy("imdb_id", "movie_key", week_year(d, iso_year).alias("year"),
-                       iso_week(d).cast("int").alias("week_of_year_iso"))
-              .agg(F.sum("revenue").cast("decimal(38,2)").alias("weekly_revenue"),
-                   F.avg(F.col("theaters").cast("double")).alias("avg_weekly_theaters"),
+    days = (matches.where(F.col("imdb_id").isNotNull())
+            .groupBy("imdb_id", "movie_key", "revenue_date")
+            .agg(F.sum("revenue").alias("_rev"),
+                 F.sum(F.col("theaters").cast("long")).alias("_th_sum"),
+                 F.count("theaters").alias("_th_n"),
+                 F.count_if(F.col("theaters") > 0).alias("_th_pos"),
+                 F.max(F.col("revenue") > 0).alias("_earning"),
+                 F.max("released_date").alias("_released"))
+            .repartition("imdb_id"))
+    weekly = (days.groupBy("imdb_id", "movie_key", week_year(d, iso_year).alias("year"),
+                           iso_week(d).cast("int").alias("week_of_year_iso"))
+              .agg(F.sum("_rev").cast("decimal(38,2)").alias("weekly_revenue"),
+                   F.when(F.sum("_th_n") > 0, F.sum("_th_sum").cast("double") / F.sum("_th_n"))
+                   .alias("avg_weekly_theaters"),
                    F.min(d).alias("week_start_date"),
                    F.max(d).alias("week_end_date"),
-                   F.count_distinct(d).cast("long").alias("days_in_week"),
-                   F.min(F.when(F.col("revenue") > 0, d)).alias("first_revenue_date"),
-                   F.max(F.when(F.col("revenue") > 0, d)).alias("last_revenue_date"),
-                   F.count_if(F.col("theaters") > 0).cast("long").alias("days_in_theaters"),
-                   F.max("released_date").alias("released_date")))
+                   F.count(F.lit(1)).cast("long").alias("days_in_week"),
+                   F.min(F.when(F.col("_earning"), d)).alias("first_revenue_date"),
+                   F.max(F.when(F.col("_earning"), d)).alias("last_revenue_date"),
+                   F.sum("_th_pos").cast("long").alias("days_in_theaters"),
+                   F.max("_released").alias("released_date")))
     theaters = F.col("avg_weekly_theaters")
     if week_rule == "monday":
         since = F.datediff(F.date_trunc("week", "week_start_date").cast("date"),
