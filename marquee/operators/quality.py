@@ -125,16 +125,31 @@ def check_positive_values(marts: dict[str, DataFrame]) -> DataFrame:
         for t, cols in POSITIVE_CHECKS.items()])
 
 
+def row_checks(marts: dict[str, DataFrame]) -> DataFrame:
+    """Not-null and positive-value checks with one aggregate per table."""
+    frames = []
+    for table in dict.fromkeys([*NOT_NULL_CHECKS, *POSITIVE_CHECKS]):
+        counts = {(c, "not_null"): F.count_if(F.col(c).isNull()) for c in NOT_NULL_CHECKS.get(table, [])}
+        counts.update({(c, "positive_value"): F.count_if(F.col(c) <= 0) for c in POSITIVE_CHECKS.get(table, [])})
+        agg = marts[table].agg(*[v.alias(f"_c{i}") for i, v in enumerate(counts.values())])
+        pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(check).alias("check_name"),
+                                   F.col(f"_c{i}").cast("long").alias("failures"))
+                          for i, (c, check) in enumerate(counts)])
+        frames.append(agg.select(F.inline(pairs)).select(
+            F.lit(table).alias("table_name"), "column_name", "check_name", "failures"))
+    return _union(frames)
+
+
 def quality_report(marts: dict[str, DataFrame]) -> DataFrame:
-    """The whole suite as (table, column, check, failures); zero-failure rows included."""
+    """The whole suite as (table, column, check, failures); zero-failure rows
+    included. Row-level checks share one scan per table."""
     def tag(df, check, value):
         return df.select("table_name", "column_name", F.lit(check).alias("check_name"),
                          F.col(value).alias("failures"))
     return _union([
         tag(check_unique_keys(marts), "unique", "duplicated_values"),
-        tag(check_not_null_columns(marts), "not_null", "null_rows"),
+        row_checks(marts),
         tag(check_relationships(marts), "relationships", "orphan_rows"),
-        tag(check_positive_values(marts), "positive_value", "failing_rows"),
     ])
 
 

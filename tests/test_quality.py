@@ -53,3 +53,14 @@ def test_freshness_levels(spark):
     assert [status(1), status(25), status(49)] == ["pass", "warn", "error"]
     empty = spark.createDataFrame([], "ingestion_timestamp timestamp")
     assert quality.freshness(empty, "t", as_of).first()["status"] == "error"
+
+
+def test_report_equals_the_separate_checks(spark, sf0001):
+    marts = Inputs(spark, sf0001).marts()
+    report = {(r[0], r[1], r[2]): r[3] for r in quality.quality_report(marts).collect()}
+    parts = {}
+    for df, check in [(quality.check_unique_keys(marts), "unique"), (quality.check_not_null_columns(marts), "not_null"),
+                      (quality.check_relationships(marts), "relationships"),
+                      (quality.check_positive_values(marts), "positive_value")]:
+        parts.update({(r[0], r[1], check): r[2] for r in df.collect()})
+    assert report == parts and len(report) == 58
