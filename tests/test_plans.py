@@ -45,3 +45,16 @@ def test_period_report_prunes_month_partitions(spark, sf0001):
 def test_dimension_join_is_broadcast(spark, sf0001):
     plan = _plan(jobs.Inputs(spark, sf0001).matches)
     assert "BroadcastHashJoin" in plan
+
+
+def test_daily_rows_never_shuffle_by_series_alone(spark, sf0001):
+    import re
+    plan = _plan(jobs.Inputs(spark, sf0001).daily)
+    exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    by_series_only = [e for e in exchanges if re.fullmatch(r"_series#\d+, \d+", e)]
+    full_rows = [e for e in exchanges if re.match(r"_series#\d+, _slice#\d+, \d+$", e)]
+    assert full_rows, exchanges
+    # The only series-wide exchange carries slice summaries, one per slice.
+    assert len(by_series_only) == 1
+    summary_branch = plan.split("Exchange hashpartitioning(" + by_series_only[0])[1]
+    assert "Aggregate" in summary_branch.split("Exchange")[0] or "Aggregate" in summary_branch[:4000]
