@@ -24,7 +24,8 @@ def test_write_append_and_versions(spark, tmp_path):
     assert [r[0] for r in store.read("t").collect()] == [9]
     # Nothing was deleted: the first snapshot and every manifest version remain.
     assert os.path.isdir(first)
-    assert sorted(os.listdir(tmp_path / "t" / "_manifest")) == ["v-000000000001", "v-000000000002", "v-000000000003"]
+    versions = sorted(n for n in os.listdir(tmp_path / "t" / "_manifest") if not n.startswith("."))
+    assert versions == ["v-000000000001", "v-000000000002", "v-000000000003"]
 
 
 def test_labelled_append_replaces_its_earlier_folder(spark, tmp_path):
