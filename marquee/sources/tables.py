@@ -9,6 +9,8 @@ previous snapshot current, so a rerun starts from consistent state.
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,15 +47,17 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``; every executor can
-    reach it. Only when the setting is absent (a local session) is a private
-    folder created and registered as the checkpoint folder."""
+    reach it. Only a local session without that setting gets a private folder,
+    registered as its checkpoint folder; on a cluster each executor would write
+    to its own disk there, so a missing setting is an error."""
     conf = spark.sparkContext.getConf()
     root = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         current = spark.sparkContext.getCheckpointDir()
         if current:
             return current
-        import tempfile
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="marquee-")
         spark.sparkContext.setCheckpointDir(root)
     return root
