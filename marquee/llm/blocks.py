@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from marquee.llm.storage import stored
 from marquee.llm.text_arrays import chunks
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 KEY_BYTES = 6  # within a range of keys, which tells a key's first bits
 Keys = Callable[[dict], list[tuple[np.ndarray, np.ndarray]]]
 

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from marquee.llm.links import bucket_links, common_count, node_groups
 from marquee.llm.storage import stored
 from marquee.llm.text_arrays import Words, chunks, mix
-from marquee.llm.url_filter import in_list
+from marquee.llm.url_filter import in_list, possible_hits
 
 THRESHOLD = 0.8
 TARGET_RECALL = 0.9999
-SMALL_BUCKET = 256
+SMALL_BUCKET = 4096
 DEPTH = 4
 # Tokens that a set follows from one path, on average: 1 / THRESHOLD keeps pairs
 # at the threshold together on and on, while dissimilar ones die out.
@@ -52,9 +52,10 @@ def chosen(tokens: np.ndarray, size: np.ndarray, path: int | np.ndarray) -> tupl
 
 
 def similar(a: list[bytes], b: list[bytes]) -> np.ndarray:
-    sides = [[np.frombuffer(x, np.uint64) for x in side] for side in (a, b)]
-    sizes = [np.array([len(x) for x in side], float) for side in sides]
-    common = common_count(*sides).astype(float)
+    left = [np.frombuffer(x, np.uint32) for x in a]
+    right = left if a is b else [np.frombuffer(x, np.uint32) for x in b]
+    sizes = [np.array([len(x) for x in side], float) for side in (left, right)]
+    common = common_count(left, right).astype(float)
     return common / np.maximum(sizes[0][:, None] + sizes[1] - common, 1) >= THRESHOLD
 
 
@@ -78,42 +79,52 @@ def first_paths(docs: DataFrame) -> DataFrame:
 
 
 def sets_of(docs: DataFrame) -> DataFrame:
-    """Whole shingle sets as binary ``payload``."""
+    """Whole shingle sets as binary ``payload``, 32 bits of each hash. Two sets of
+    500 agree by chance in one shingle of 10,000 comparisons, at any corpus size."""
     def collect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, most=1 << 20):
             tokens, borders = shingle_sets(batch.column("text"))
+            tokens = (tokens >> np.uint64(32)).astype(np.uint32)
             sets = [tokens[a:b].tobytes() for a, b in zip(borders[:-1], borders[1:], strict=True)]
-            yield pa.record_batch({"digest": batch.column("digest"), "payload": pa.array(sets, pa.binary())})
+            yield pa.record_batch({"doc_id": batch.column("doc_id"), "digest": batch.column("digest"),
+                                   "payload": pa.array(sets, pa.binary())})
 
-    return docs.select("digest", "text").mapInArrow(collect, "digest string, payload binary")
+    return docs.select("doc_id", "digest", "text").mapInArrow(collect, "doc_id long, digest string, payload binary")
 
 
-def follow(members: DataFrame) -> DataFrame:
-    """Split buckets: the (key, node) that each (key, node, payload) goes on to."""
+def follow(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Split buckets: the (key, node) that each (key, node) goes on to. Sets move
+    once, however many buckets they are in."""
     def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, node, payload in zip(*[batch.column(c).to_pylist() for c in ("key", "node", "payload")], strict=True):
-                tokens = np.frombuffer(payload, np.uint64)
-                _, keys = chosen(tokens, np.array(float(len(tokens))), key & 0xFFFFFFFFFFFFFFFF)
+            for paths, node, payload in zip(*[batch.column(c).to_pylist() for c in ("paths", "node", "payload")], strict=True):
+                tokens = np.frombuffer(payload, np.uint32).astype(np.uint64)
+                keys = [chosen(tokens, np.array(float(len(tokens))), path & 0xFFFFFFFFFFFFFFFF)[1] for path in paths]
+                keys = np.unique(np.concatenate(keys))
                 yield pa.record_batch({"key": pa.array(keys, pa.int64()), "node": pa.array([node] * len(keys), pa.int64())})
 
-    return members.select("key", "node", "payload").mapInArrow(choose, "key long, node long")
+    paths = members.groupBy("node").agg(F.collect_list("key").alias("paths"))
+    return (sets.select("node", "payload").join(paths, "node").select("node", "paths", "payload")
+            .mapInArrow(choose, "key long, node long"))
+
+
+def shared_keys(members: DataFrame) -> DataFrame:
+    """``members`` (key, node) that share their key, with the bucket's ``rows``."""
+    sizes = members.groupBy("key").agg(F.count("*").alias("rows")).where("rows > 1")
+    return members.join(sizes, "key")
 
 
-def small_buckets(members: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Split buckets over ``SMALL_BUCKET`` again and again. Those still large after
-    ``DEPTH`` splits hold texts that are much alike, and are compared as they are."""
-    done = None
-    for depth in range(DEPTH + 1):
-        sizes = members.groupBy("key").agg(F.count("*").alias("rows")).where("rows > 1")
-        counted = stored(members.join(sizes, "key"), "paths")
-        small = counted if depth == DEPTH else counted.where(F.col("rows") <= SMALL_BUCKET)
-        done = small.select("key", "node") if done is None else done.unionAll(small.select("key", "node"))
-        large = counted.where(F.col("rows") > SMALL_BUCKET)
-        if depth == DEPTH or large.isEmpty():
-            return done
-        members = follow(large.join(nodes.select("node", "payload"), "node"))
-    return done
+def small_buckets(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Split buckets over ``SMALL_BUCKET`` ``rows`` again and again. Those still large
+    after ``DEPTH`` splits hold texts that are much alike, and are compared as they are."""
+    done = members.where(F.col("rows") <= SMALL_BUCKET)
+    for _ in range(DEPTH):
+        large = members.where(F.col("rows") > SMALL_BUCKET)
+        if large.isEmpty():
+            return done.select("key", "node")
+        members = stored(shared_keys(follow(large, sets)), "paths")
+        done = done.unionAll(members.where(F.col("rows") <= SMALL_BUCKET))
+    return done.unionAll(members.where(F.col("rows") > SMALL_BUCKET)).select("key", "node")
 
 
 def link_texts(docs: DataFrame) -> DataFrame:
@@ -133,13 +144,15 @@ def link_texts(docs: DataFrame) -> DataFrame:
                                                F.first("keys").alias("keys"))
                    .withColumn("node", F.monotonically_increasing_id()), "texts")
     members = nodes.select(F.explode(F.array_distinct("keys")).alias("key"), "node")
-    shared = members.groupBy("key").agg(F.count("*").alias("rows")).where("rows > 1")
-    partnered = stored(nodes.join(members.join(shared, "key").select("node").distinct(), "node")
-                       .select("node", "digest", "least_id", "copies"), "partnered")
-    wanted = in_list(keyed, partnered.select("digest"), "digest", "_wanted").where("_wanted")
-    sets = stored(sets_of(wanted.join(partnered.select("digest", F.col("least_id").alias("doc_id")), ["digest", "doc_id"]))
-                  .join(partnered.select("digest", "node", "copies"), "digest").dropDuplicates(["node"]).drop("digest"), "sets")
-    found = bucket_links(small_buckets(members, sets), sets, similar)
+    first = stored(shared_keys(members), "paths")
+    partnered = stored(nodes.join(first.select("node").distinct(), "node")
+                       .select("digest", "least_id", "node", "copies"), "partnered")
+    # Texts stay where they are: only the sets of those that may have a partner move.
+    wanted = possible_hits(keyed, partnered.select("digest"), "digest", "_wanted").where("_wanted")
+    sets = stored(sets_of(wanted).join(partnered.withColumnRenamed("digest", "_digest"),
+                                       (F.col("digest") == F.col("_digest")) & F.col("doc_id").eqNullSafe(F.col("least_id")))
+                  .dropDuplicates(["digest", "least_id"]).select("node", "copies", "payload"), "sets")
+    found = bucket_links(small_buckets(first, sets), sets, similar)
     groups = nodes.select("node", "digest").join(node_groups(nodes, found), "node")
     return (paths.select("doc_id", "digest").join(groups, "digest")
             .select("doc_id", "n_links", F.col("component_id").alias("class_id"), "digest")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.storage import stored
 
-BLOCK_ROWS = 512
+BLOCK_ROWS = 1024
 Similar = Callable[[list[bytes], list[bytes]], np.ndarray]
 
 
@@ -43,9 +43,13 @@ def incidence(lists: list[np.ndarray], values: np.ndarray) -> np.ndarray:
 
 
 def common_count(a: list[np.ndarray], b: list[np.ndarray], columns: int = 4096) -> np.ndarray:
-    """How many values each list of ``a`` shares with each of ``b``, as a product
-    of 0/1 matrices over the values that both sides have."""
-    both = np.intersect1d(np.concatenate(a), np.concatenate(b))
+    """How many values each list of ``a`` shares with each other list of ``b``, as a
+    product of 0/1 matrices over the values that both sides have."""
+    if a is b:  # what only one list has can only be shared with itself
+        values, times = np.unique(np.concatenate(a), return_counts=True)
+        both = values[times > 1]
+    else:
+        both = np.intersect1d(np.concatenate(a), np.concatenate(b))
     out = np.zeros((len(a), len(b)), np.float32)
     for start in range(0, len(both), columns):
         part = both[start:start + columns]
@@ -59,12 +63,14 @@ def compare(key: int, a: list[dict], b: list[dict] | None, similar: Similar) ->
 
     Rows can meet in several buckets; the smallest key they share counts."""
     rows, other = a, b if b is not None else a
-    linked = similar([r["payload"] for r in rows], [r["payload"] for r in other])
+    payloads = [r["payload"] for r in rows]
+    linked = similar(payloads, payloads if b is None else [r["payload"] for r in other])
     if b is None:
         np.fill_diagonal(linked, False)
     if linked.any():
-        lower = [[np.array([k for k in r["keys"] if k < key], np.int64) for r in side] for side in (rows, other)]
-        linked &= common_count(*lower) == 0
+        lower = [np.array([k for k in r["keys"] if k < key], np.int64) for r in rows]
+        beside = lower if b is None else [np.array([k for k in r["keys"] if k < key], np.int64) for r in b]
+        linked &= common_count(lower, beside) == 0
     i, j = np.nonzero(linked)
     if b is not None:
         i, j = np.concatenate([i, j + len(a)]), np.concatenate([j + len(a), i])

@@ -43,7 +43,9 @@ _UP, _DOWN = powers(_STEP), powers(pow(_STEP, -1, 1 << 64))
 def cover(data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sampled places in a block's bytes, ascending, and the hashes of the
     ``SEED`` bytes there."""
-    ends = np.repeat(borders[1:], np.diff(borders))
+    fits = np.ones(len(data), bool)  # a string that starts here ends within its text
+    for start, end in zip(borders[:-1].tolist(), borders[1:].tolist(), strict=True):
+        fits[max(start, end - LENGTH + 1):end] = False
     places, hashes = [], []
     for start in range(0, len(data), PIECE):
         part = data[start:start + PIECE + LENGTH - 1]
@@ -59,11 +61,10 @@ def cover(data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray
             width *= 2
         rest = SIDE + 1 - width
         least = np.minimum(least[:-rest], least[rest:])
-        at = np.arange(start, start + len(least))
-        inside = at + LENGTH <= ends[at]
+        inside = fits[start:start + len(least)]
         found = np.unique(least[inside] & np.uint64(0xFFFFFF)).astype(np.int64)
         places.append(found + start)
-        hashes.append(seeds[found])
+        hashes.append(mix(seeds[found], 1))  # least hashes alone would crowd the first buckets
     if not places:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     places, first = np.unique(np.concatenate(places), return_index=True)
@@ -85,9 +86,11 @@ class Surroundings:
         order = np.lexsort((places, doc, ids, hashes))
         self.places, doc, ids, hashes = places[order], doc[order], ids[order], hashes[order]
         self.low, self.high = self.borders[doc], self.borders[doc + 1]
-        at = self.places[:, None] + np.arange(-SIDE, LENGTH)
-        around = np.where((at >= self.low[:, None]) & (at < self.high[:, None]),
-                          self.data[np.clip(at, 0, max(len(self.data) - 1, 0))], OUTSIDE).astype(np.uint8)
+        padded = np.pad(self.data, (SIDE, LENGTH), constant_values=OUTSIDE)
+        around = np.lib.stride_tricks.sliding_window_view(padded, SIDE + LENGTH)[self.places]
+        for k in np.flatnonzero((self.places - SIDE < self.low) | (self.places + LENGTH > self.high)):
+            around[k, :max(0, self.low[k] - self.places[k] + SIDE)] = OUTSIDE
+            around[k, SIDE + self.high[k] - self.places[k]:] = OUTSIDE
         rows = np.ascontiguousarray(around).view(f"V{around.shape[1]}").ravel() if len(around) else np.zeros(0, "V168")
         # Equal surroundings have equal hashes: they lie in one run, but not side by side.
         first, self.distinct = np.unique(rows, return_index=True, return_inverse=True)[1:]
@@ -140,13 +143,12 @@ def removed_bytes(found: Surroundings, flags: np.ndarray) -> np.ndarray:
     later = np.ones(len(flags), bool)
     later[found.first] = False
     flags[later] = True  # the same surroundings came earlier in this block
-    row, start = np.nonzero(flags)
-    start = found.places[row] - SIDE + start
-    start = start[(start >= found.low[row]) & (start + LENGTH <= found.high[row])]
-    change = np.zeros(len(found.data) + 1, np.int64)
-    np.add.at(change, start, 1)
-    np.add.at(change, start + LENGTH, -1)
-    return np.cumsum(change[:-1]) > 0
+    starts = np.zeros(len(found.data) + LENGTH, np.int32)
+    for k in range(SIDE + 1):
+        at = found.places - SIDE + k
+        starts[LENGTH + at[flags[:, k] & (at >= found.low) & (at + LENGTH <= found.high)]] = 1
+    so_far = np.cumsum(starts, dtype=np.int32)
+    return so_far[LENGTH:] > so_far[:-LENGTH]
 
 
 def drop_repeated_bytes(docs: DataFrame) -> DataFrame:
@@ -195,7 +197,7 @@ def drop_repeated_bytes(docs: DataFrame) -> DataFrame:
         spans[1:] &= ~gone[:-1]
         begins = found.borders[:-1][np.diff(found.borders) > 0]
         spans[begins] = gone[begins]
-        lost, runs = (np.diff(np.concatenate([[0], np.cumsum(x)])[found.borders]) for x in (gone, spans))
+        lost, runs = (np.diff(np.searchsorted(np.flatnonzero(x), found.borders)) for x in (gone, spans))
         kept = [found.data[a:b][~gone[a:b]].tobytes() for a, b in zip(found.borders[:-1], found.borders[1:], strict=True)]
         return pd.DataFrame({"doc_id": pd.array(list(row["doc_id"]), "Int64"), "n_bytes": np.diff(found.borders),
                              "n_removed": lost, "n_spans": runs, "kept": kept})

@@ -60,18 +60,22 @@ def blocked_bloom(listed: DataFrame, key: str) -> tuple[DataFrame, int]:
     return table, n_blocks
 
 
-def in_list(rows: DataFrame, listed: DataFrame, key: str, flag: str) -> DataFrame:
-    """``rows`` with ``flag``: whether ``key`` is among the distinct values of
-    ``listed``. The broadcast filter answers for most rows at once; only its
-    possible hits go through an exact hash join, which removes its errors."""
+def possible_hits(rows: DataFrame, listed: DataFrame, key: str, flag: str) -> DataFrame:
+    """``rows`` with ``flag``: false only where ``key`` is not in ``listed``. The
+    filter is broadcast, so no row is shuffled."""
     table, n_blocks = blocked_bloom(listed, key)
-    bits = filter_bits(F.xxhash64(F.lit("bits"), key))
     hit = F.col("_w0").isNotNull()
-    for k, bit in enumerate(bits):
+    for k, bit in enumerate(filter_bits(F.xxhash64(F.lit("bits"), key))):
         hit = hit & (F.col(f"_w{k}").bitwiseAND(bit) == bit)
-    probed = (rows.withColumn("_block", F.pmod(F.xxhash64(key), F.lit(n_blocks)))
-              .join(F.broadcast(table), "_block", "left").withColumn("_possible", F.coalesce(hit, F.lit(False)))
-              .select(*rows.columns, "_possible"))
+    return (rows.withColumn("_block", F.pmod(F.xxhash64(key), F.lit(n_blocks)))
+            .join(F.broadcast(table), "_block", "left").select(*rows.columns, F.coalesce(hit, F.lit(False)).alias(flag)))
+
+
+def in_list(rows: DataFrame, listed: DataFrame, key: str, flag: str) -> DataFrame:
+    """``rows`` with ``flag``: whether ``key`` is among the distinct values of
+    ``listed``. The filter answers for most rows at once; only its possible hits
+    go through an exact hash join, which removes its errors."""
+    probed = possible_hits(rows, listed, key, "_possible")
     exact = listed.select(F.col(key).alias("_listed"))
     possible = (probed.where("_possible").join(exact, F.col(key) == F.col("_listed"), "left")
                 .select(*rows.columns, F.col("_listed").isNotNull().alias(flag)))
