@@ -28,18 +28,6 @@ def date_spine(spark: SparkSession, start: dt.date = CALENDAR_START,
     return spark.range(days).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("date"))
 
 
-def calendar_span(dates: DataFrame, column: str = "date") -> tuple[dt.date, dt.date]:
-    """The default calendar span, widened to whole years when the given dates
-    fall outside it. Only two scalars reach the driver."""
-    row = dates.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
-    start, end = CALENDAR_START, CALENDAR_END
-    if row is not None and row["lo"] is not None and row["lo"] < start:
-        start = dt.date(row["lo"].year, 1, 1)
-    if row is not None and row["hi"] is not None and row["hi"] >= end:
-        end = dt.date(row["hi"].year + 1, 1, 1)
-    return start, end
-
-
 def calendar_attributes() -> list:
     """Columns over ``date``: year, month, day, ISO weekday (Monday = 1),
     quarter, day of year, ISO week (twice), weekend flag, English month and

@@ -17,12 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.sources.schemas import REPLY_FIELDS
-from marquee.operators.joins import is_small
-from marquee.operators.sequence import series_neighbors, series_neighbors_window
-
-# Largest due list ranked in one ordered window; longer lists are ranked slice
-# by slice.
-SINGLE_WINDOW_MAX_ROWS = 200_000
+from marquee.operators.sequence import series_neighbors
 
 REFETCH_AFTER_DAYS = 7
 QUOTA_ERROR = "Request limit reached!"
@@ -33,9 +28,8 @@ def fetch_due(queue: DataFrame, as_of: dt.date, ttl_days: int = REFETCH_AFTER_DA
     """Titles to look up now: never tried, or last fetched and last failed
     before ``as_of - ttl_days``; ranked by newest revenue day, then title.
 
-    A due list of at most ``SINGLE_WINDOW_MAX_ROWS`` (checked with a bounded
-    count) is ranked in one ordered window; a longer one slice by slice (one
-    newest day and first letter per slice), so it never sits in one task.
+    The list is ranked slice by slice (one newest day and first letter per
+    slice), so it never sits in one task.
     """
     cut = F.lit(as_of - dt.timedelta(days=ttl_days))
     fetched, failed = F.col("omdb_last_fetched_date"), F.col("omdb_last_error_date")
@@ -45,11 +39,8 @@ def fetch_due(queue: DataFrame, as_of: dt.date, ttl_days: int = REFETCH_AFTER_DA
     newest_first = F.coalesce(-F.unix_date("max_date"), F.lit(2**31 - 1))
     keyed = due.withColumn("_all", F.lit(0)).withColumn("_newest", newest_first)
     order = ["_newest", "clean_title"]
-    if is_small(keyed, SINGLE_WINDOW_MAX_ROWS):
-        ranked = series_neighbors_window(keyed, "_all", order, "clean_title", position="rank")
-    else:
-        ranked = series_neighbors(keyed, "_all", order, "clean_title",
-                                  [F.col("_newest"), F.substring("clean_title", 1, 1)], position="rank")
+    ranked = series_neighbors(keyed, "_all", order, "clean_title",
+                              [F.col("_newest"), F.substring("clean_title", 1, 1)], position="rank")
     return ranked.select("clean_title", "max_date", "rank")
 
 

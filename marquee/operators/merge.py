@@ -84,14 +84,8 @@ def fetch_queue_refresh(staged: DataFrame, previous: DataFrame | None = None) ->
         "clean_title", "max_date", "omdb_last_fetched_date", "omdb_last_error_date")
 
 
-def stage_increment(raw: DataFrame, previous: DataFrame | None, stage, as_of: dt.datetime) -> DataFrame:
-    """Next staged table: raw rows after the previous table's newest day are
-    staged with ``stage(raw, as_of)`` and replace previous rows with the same
-    (id, date); an absent or empty previous table takes everything. Added or
-    removed raw columns follow into the result."""
+def staged_after(raw: DataFrame, previous: DataFrame | None, stage, as_of: dt.datetime) -> DataFrame:
+    """Raw rows after the previous staged table's newest day, staged with
+    ``stage(raw, as_of)``; an absent or empty previous table takes everything."""
     newest = None if previous is None else previous.agg(F.max("date")).first()[0]
-    todo = raw if newest is None else raw.where(F.col("date") > F.lit(newest))
-    fresh = stage(todo, as_of)
-    if newest is None:
-        return fresh
-    return replace_by_key(previous, fresh, ["id", "date"])
+    return stage(raw if newest is None else raw.where(F.col("date") > F.lit(newest)), as_of)

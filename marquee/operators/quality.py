@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.joins import broadcast_if_small, is_small
+from marquee.operators.joins import broadcast_if_small
 
 UNIQUE_CHECKS = [
     ("dim_movies", "movie_key"), ("dim_movies", "imdb_id"),
@@ -88,35 +88,10 @@ def check_relationship(child: DataFrame, table: str, column: str, parent: DataFr
         F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "orphan_rows")
 
 
-def _parent_keys(parent: DataFrame, field: str, column: str) -> DataFrame:
-    return (parent.select(F.col(field).alias(column)).where(F.col(column).isNotNull()).distinct()
-            .withColumn(f"_found_{column}", F.lit(True)))
-
-
-def check_relationships_one_pass(child: DataFrame, table: str,
-                                 checks: list[tuple[str, DataFrame, str]]) -> DataFrame:
-    """All foreign-key checks of one child table in one scan: each parent's
-    key set (small, checked by the caller) is broadcast and looked up."""
-    rows = child.select(*[c for c, _, _ in checks])
-    for column, parent, field in checks:
-        rows = rows.join(F.broadcast(_parent_keys(parent, field, column)), column, "left")
-    counts = {c: F.count_if(F.col(c).isNotNull() & F.col(f"_found_{c}").isNull()) for c, _, _ in checks}
-    return _counts_to_rows(rows, table, counts, "orphan_rows")
-
-
 def check_relationships(marts: dict[str, DataFrame]) -> DataFrame:
-    """Orphan foreign keys per declared relationship. A child table whose
-    parents' key sets are all small is checked in one scan; otherwise each
-    relationship is an anti join."""
-    frames = []
-    for table in dict.fromkeys(t for t, _, _, _ in RELATIONSHIP_CHECKS):
-        checks = [(c, marts[p], f) for t, c, p, f in RELATIONSHIP_CHECKS if t == table]
-        if all(is_small(parent.select(field)) for _, parent, field in checks):
-            frames.append(check_relationships_one_pass(marts[table], table, checks))
-        else:
-            frames.extend(check_relationship(marts[table], table, c, parent, field)
-                          for c, parent, field in checks)
-    return _union(frames)
+    """Orphan foreign keys per declared relationship, each by an anti join."""
+    return _union([check_relationship(marts[table], table, column, marts[parent], field)
+                   for table, column, parent, field in RELATIONSHIP_CHECKS])
 
 
 def check_positive_values(marts: dict[str, DataFrame]) -> DataFrame:

@@ -52,8 +52,8 @@ def revenue_typed(raw: DataFrame) -> DataFrame:
 def staged_revenue(raw: DataFrame, as_of: dt.datetime | None = DEFAULT_AS_OF) -> DataFrame:
     """Every raw row with the original title, its cleaned key and typed numbers.
 
-    Extra raw columns (a schema change upstream) are carried after the standard
-    ones so that the staged table can follow them.
+    The staged table follows the raw layer's columns: further ones come after the
+    standard ones, and a raw layer without ``distributor`` gives none.
     """
     standard = ["id", "date", "title", "revenue", "theaters", "distributor", "ingestion_timestamp"]
     extra = [c for c in raw.columns if c not in standard]
@@ -64,7 +64,7 @@ def staged_revenue(raw: DataFrame, as_of: dt.datetime | None = DEFAULT_AS_OF) ->
         clean_feed_title(F.col("title")).alias("clean_title"),
         money(F.col("revenue")).alias("revenue"),
         whole_number(F.col("theaters")).alias("theaters"),
-        F.col("distributor"),
+        *[c for c in ("distributor",) if c in raw.columns],
         F.col("ingestion_timestamp"),
         as_of_literal(as_of).alias("etl_updated_at"),
         *extra,

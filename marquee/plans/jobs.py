@@ -19,6 +19,7 @@ from marquee.operators import (analytics, audit, dimensions, enrichment, facts,
                                quality, reports, staging)
 from marquee.operators.forecast import lifetime_revenue_forecast as forecast_lifetime
 from marquee.plans import warehouse as wh
+from marquee.sources import schemas
 from marquee.sources.tables import TableStore, new_run_folder, read_input
 
 # Fixed clocks of the jobs, so reruns give identical rows.
@@ -40,11 +41,6 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         return read_input(self.spark, self.data_dir, name)
 
-    def rows(self, name: str) -> DataFrame:
-        """A revenue table for row-heavy work, spread over all cores when its
-        scan has few splits."""
-        return read_input(self.spark, self.data_dir, name, spread_small=True)
-
     def _memo(self, key, build):
         if key not in self._cache:
             self._cache[key] = build()
@@ -52,7 +48,7 @@ class Inputs:
 
     @property
     def staged(self) -> DataFrame:
-        return self._memo("staged", lambda: staging.staged_revenue(self.rows("revenue_landed"), AUDIT_TIME))
+        return self._memo("staged", lambda: staging.staged_revenue(self.table("revenue_landed"), AUDIT_TIME))
 
     @property
     def movies(self) -> DataFrame:
@@ -83,8 +79,7 @@ class Inputs:
         return self._memo("weekly", lambda: facts.fct_weekly_revenues(self.int_weekly, AUDIT_TIME))
 
     def dates(self) -> DataFrame:
-        start, end = dimensions.calendar_span(self.table("revenue_landed"))
-        return dimensions.dim_dates(self.spark, start, end)
+        return dimensions.dim_dates(self.spark)
 
     def marts(self) -> dict[str, DataFrame]:
         return {wh.DIM_DATES: self.dates(), wh.DIM_DISTRIBUTORS: self.distributors,
@@ -364,7 +359,7 @@ def feed_bad_values_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_run_folder(spark, "feed-quarantine")
     audit.quarantine_split(Inputs(spark, data_dir).table("revenue_feed")) \
         .write.partitionBy("quarantined").parquet(folder)
-    return spark.read.parquet(f"{folder}/quarantined=true").select(
+    return spark.read.schema(schemas.QUARANTINE).parquet(folder).where("quarantined").select(
         "id", "date", "title", "revenue", "theaters", "distributor", "reasons")
 
 
@@ -498,7 +493,10 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- streams -------------------------------------------------------------------------
 
-FEED_FILE = "revenue_feed.parquet"
+def _feed_path(data_dir: str) -> str:
+    """The feed as a stream source: one file or a folder that gains files. It is
+    written as a pattern, since Spark streams from a plain path only if it is a folder."""
+    return f"{data_dir}/revenue_feed.parque[t]"
 
 
 def stream_ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -507,19 +505,19 @@ def stream_ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     from marquee.streaming import feed as streams
     warehouse = _seeded(spark, data_dir, "stream-ingest")
     checkpoint = new_run_folder(spark, "stream-ingest-checkpoint")
-    streams.start_feed_ingest(warehouse, data_dir, checkpoint, glob=FEED_FILE).awaitTermination()
+    streams.start_feed_ingest(warehouse, _feed_path(data_dir), checkpoint).awaitTermination()
     return streams.stream_loaded_rows(warehouse)
 
 
 def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     from marquee.streaming import feed as streams
     root = new_run_folder(spark, "stream-daily-totals")
-    streams.start_daily_totals(spark, data_dir, root, root + "-checkpoint", glob=FEED_FILE).awaitTermination()
-    return TableStore(spark, root).read("daily_totals")
+    streams.start_daily_totals(spark, _feed_path(data_dir), root, root + "-checkpoint").awaitTermination()
+    return TableStore(spark, root).read("daily_totals", streams.schemas.DAILY_TOTALS)
 
 
 def stream_distinct_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     from marquee.streaming import feed as streams
     root = new_run_folder(spark, "stream-distinct-feed")
-    streams.start_distinct_feed(spark, data_dir, root, root + "-checkpoint", glob=FEED_FILE).awaitTermination()
+    streams.start_distinct_feed(spark, _feed_path(data_dir), root, root + "-checkpoint").awaitTermination()
     return spark.read.schema(streams.schemas.FEED).parquet(root)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import dimensions, enrichment, facts, ingest, merge, staging
 from marquee.sources import schemas
-from marquee.sources.tables import TableStore, spread
+from marquee.sources.tables import TableStore
 
 RAW = "raw_revenues_per_day"
 LOG = "raw_ingestion_log"
@@ -40,11 +40,9 @@ REFRESH_TABLES = [RAW, LOG, STAGED, QUEUE, STORE, USAGE] + MARTS
 SEED_TABLES = {RAW: "revenue_landed", LOG: "ingestion_log", STORE: "metadata_store",
                QUEUE: "fetch_queue", USAGE: "api_usage"}
 
-# Types of partition columns, which Parquet keeps only in folder names.
-PARTITION_TYPES = {FCT_DAILY: {"revenue_month": "date"}, FCT_WEEKLY: {"year": "bigint"}}
-
 SCHEMAS = {RAW: schemas.RAW, LOG: schemas.INGESTION_LOG, STAGED: schemas.STAGED,
-           QUEUE: schemas.FETCH_QUEUE, STORE: schemas.METADATA_STORE, USAGE: schemas.API_USAGE}
+           QUEUE: schemas.FETCH_QUEUE, STORE: schemas.METADATA_STORE, USAGE: schemas.API_USAGE,
+           FCT_DAILY: schemas.FCT_DAILY, FCT_WEEKLY: schemas.FCT_WEEKLY}
 
 
 class Warehouse:
@@ -64,10 +62,11 @@ class Warehouse:
         return wh
 
     def read(self, name: str) -> DataFrame:
-        df = self.tables.read(name, SCHEMAS.get(name))
-        for column, kind in PARTITION_TYPES.get(name, {}).items():
-            df = df.withColumn(column, F.col(column).cast(kind))
-        return df
+        return self.tables.read(name, SCHEMAS.get(name))
+
+    def raw_as_loaded(self) -> DataFrame:
+        """The raw layer with all columns that its loads brought."""
+        return self.spark.read.option("mergeSchema", "true").parquet(*self.tables.parts(RAW))
 
     # -- raw layer -------------------------------------------------------
     def load_feed(self, feed: DataFrame, as_of: dt.datetime = ingest.DEFAULT_LOAD_TIME,
@@ -88,14 +87,21 @@ class Warehouse:
 
     # -- staging -----------------------------------------------------------
     def stage_all(self, as_of: dt.datetime = staging.DEFAULT_AS_OF) -> None:
-        """Restage the whole raw layer (title cleaning is the costly row work,
-        so a raw layer held in few files is spread over all cores first)."""
-        self.tables.write(STAGED, staging.staged_revenue(spread(self.read(RAW)), as_of))
+        """Restage the whole raw layer with the columns that it has now."""
+        self.tables.write(STAGED, staging.staged_revenue(self.raw_as_loaded(), as_of))
 
     def stage_incremental(self, as_of: dt.datetime = staging.DEFAULT_AS_OF) -> None:
+        """Stage the raw rows after the newest staged day. They are appended as a
+        new folder, since later days never replace staged rows; the table is
+        rewritten only when the raw layer's columns have changed."""
         previous = self.tables.read(STAGED) if self.tables.exists(STAGED) else None
-        self.tables.write(STAGED, merge.stage_increment(self.read(RAW), previous,
-                                                        staging.staged_revenue, as_of))
+        fresh = merge.staged_after(self.raw_as_loaded(), previous, staging.staged_revenue, as_of)
+        if previous is None:
+            self.tables.write(STAGED, fresh)
+        elif dict(previous.dtypes) == dict(fresh.dtypes):
+            self.tables.append(STAGED, fresh)
+        else:
+            self.tables.write(STAGED, merge.schema_sync(previous, fresh))
 
     def refresh_queue(self) -> None:
         previous = self.read(QUEUE)
@@ -144,9 +150,8 @@ class Warehouse:
         partitioned by revenue month and the weekly one by year, each after a
         rebalance on the partition column so files are few and evenly sized;
         the weekly fact reads the stored daily fact."""
-        staged = self.tables.read(STAGED)
-        start, end = dimensions.calendar_span(staged)
-        self.tables.write(DIM_DATES, dimensions.dim_dates(self.spark, start, end))
+        staged = self.read(STAGED)
+        self.tables.write(DIM_DATES, dimensions.dim_dates(self.spark))
         self.tables.write(DIM_DISTRIBUTORS, dimensions.dim_distributors(staged))
         self.build_daily(as_of)
         self.build_weekly(as_of)
@@ -156,7 +161,7 @@ class Warehouse:
         month) from the stored staging table and metadata store."""
         self.tables.write(DIM_MOVIES, dimensions.dim_movies(self.read(STORE)))
         movies = self.tables.read(DIM_MOVIES)
-        daily = facts.fct_daily_revenues(facts.daily_matches(self.tables.read(STAGED), movies), as_of)
+        daily = facts.fct_daily_revenues(facts.daily_matches(self.read(STAGED), movies), as_of)
         self.tables.write(FCT_DAILY, daily.hint("rebalance", "revenue_month"),
                           partition_by=["revenue_month"])
 

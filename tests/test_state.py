@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from marquee.operators import enrichment, ingest, merge
@@ -62,16 +63,31 @@ def _staged(spark, rows, when):
         [(i, d, "T", "t", None, None, "X", when, when) for i, d in rows], schemas.STAGED)
 
 
-def test_stage_increment_takes_only_newer_days(spark):
-    from marquee.operators.staging import staged_revenue
+def test_incremental_staging_appends_and_follows_columns(spark, tmp_path):
     when = dt.datetime(2023, 3, 6, tzinfo=UTC)
-    previous = _staged(spark, [("a", D(2023, 3, 4)), ("b", D(2023, 3, 5))], when)
-    raw = spark.createDataFrame([(i, d, "T", "1", "1", "X", when) for i, d in
-                                 [("a", D(2023, 3, 4)), ("b", D(2023, 3, 5)), ("n", D(2023, 3, 5)), ("m", D(2023, 3, 6))]],
-                                schemas.RAW)
-    out = merge.stage_increment(raw, previous, staged_revenue, dt.datetime(2023, 3, 7, tzinfo=UTC))
-    assert sorted(r["id"] for r in out.collect()) == ["a", "b", "m"]
-    assert sorted(r["id"] for r in merge.stage_increment(raw, None, staged_revenue, when).collect()) == ["a", "b", "m", "n"]
+    warehouse = wh.Warehouse(spark, str(tmp_path))
+
+    def raw(rows):
+        return spark.createDataFrame([(i, d, "T", "1", "1", "X", when) for i, d in rows], schemas.RAW)
+
+    def staged():
+        return warehouse.tables.read(wh.STAGED)
+
+    warehouse.tables.write(wh.RAW, raw([("a", D(2023, 3, 4)), ("b", D(2023, 3, 5))]))
+    warehouse.stage_incremental(when)
+    before = warehouse.tables.parts(wh.STAGED)
+    warehouse.tables.append(wh.RAW, raw([("late", D(2023, 3, 5)), ("m", D(2023, 3, 6))]))
+    warehouse.stage_incremental(when)
+    after = warehouse.tables.parts(wh.STAGED)
+    assert after[:-1] == before and spark.read.parquet(after[-1]).count() == 1
+    assert sorted(r["id"] for r in staged().collect()) == ["a", "b", "m"]
+
+    warehouse.tables.append(wh.RAW, raw([("n", D(2023, 3, 7))]).withColumn("territory", F.lit("west")))
+    warehouse.stage_incremental(when)
+    assert {r["id"]: r["territory"] for r in staged().collect()} == {"a": None, "b": None, "m": None, "n": "west"}
+    warehouse.tables.write(wh.RAW, raw([("o", D(2023, 3, 8))]).drop("distributor"))
+    warehouse.stage_incremental(when)
+    assert staged().count() == 5 and not {"territory", "distributor"} & set(staged().columns)
 
 
 def test_schema_sync_follows_batch(spark):
@@ -174,15 +190,16 @@ def test_fetch_replies_with_fake_service(spark):
     assert got == {"a": "stored", "b": "error"}
 
 
-def test_fetch_due_long_queue_path_matches(spark, monkeypatch):
+def test_fetch_due_ranks_like_one_window(spark):
     queue = spark.range(3000).select(
         F.concat(F.lit("t"), F.col("id").cast("string")).alias("clean_title"),
         F.when(F.col("id") % 7 == 0, None).otherwise(F.date_add(F.lit(D(2024, 1, 1)), (F.col("id") % 90).cast("int"))).alias("max_date"),
         F.lit(None).cast("date").alias("omdb_last_fetched_date"), F.lit(None).cast("date").alias("omdb_last_error_date"))
-    small = enrichment.fetch_due(queue, D(2024, 6, 1))
-    monkeypatch.setattr(enrichment, "SINGLE_WINDOW_MAX_ROWS", 10)
-    large = enrichment.fetch_due(queue, D(2024, 6, 1))
-    assert small.exceptAll(large).count() == 0 and large.exceptAll(small).count() == 0
+    due = enrichment.fetch_due(queue, D(2024, 6, 1))
+    window = Window.orderBy(F.col("max_date").desc_nulls_last(), "clean_title")
+    plain = queue.select("clean_title", "max_date", F.row_number().over(window).cast("long").alias("rank"))
+    due = due.withColumn("rank", F.col("rank").cast("long"))
+    assert due.exceptAll(plain).count() == 0 and plain.exceptAll(due).count() == 0
 
 
 def test_live_enrichment_with_budget(spark, tmp_path):
