@@ -282,3 +282,63 @@ def holdover_by_release_month(weekly: DataFrame, movies: DataFrame, accuracy: in
             .groupBy("release_month")
             .agg(F.count(F.lit(1)).cast("long").alias("film_weeks"),
                  F.percentile_approx("held", 0.5, accuracy).alias("median_holdover")))
+
+
+def opening_competition(weekly: DataFrame, movies: DataFrame) -> DataFrame:
+    """Films by the week (its Monday) they opened in, with their first week's
+    revenue and its share of what all films opening that week earned."""
+    openings = (weekly.where(F.col("week_number_since_release") == 1)
+                .groupBy("imdb_id").agg(_sum38("weekly_revenue").alias("opening_revenue")))
+    films = movies.select("imdb_id", "title", F.trunc("released_date", "week").alias("opening_week"))
+    week = Window.partitionBy("opening_week")
+    return (openings.join(broadcast_if_small(films), "imdb_id")
+            .withColumns({"films_opening": F.count(F.lit(1)).over(week).cast("long"),
+                          "week_opening_revenue": F.sum("opening_revenue").over(week).cast("decimal(38,2)")})
+            .select("opening_week", "imdb_id", "title", "opening_revenue", "films_opening", "week_opening_revenue",
+                    ratio(F.col("opening_revenue"), F.col("week_opening_revenue")).alias("share")))
+
+
+def screen_density(daily: DataFrame, weekly: DataFrame, distributors: DataFrame) -> DataFrame:
+    """What one theater earned in a day, by distributor tier and week of run.
+
+    Days are summed up by film, week and distributor before they meet the weekly
+    rows, which tell the week of the run, and the distributors' tiers."""
+    d = F.col("revenue_date")
+    film_weeks = (daily.where(F.col("imdb_id").isNotNull() & F.col("distributor").isNotNull()
+                              & F.col("revenue").isNotNull() & (F.col("theaters") > 0))
+                  .groupBy("imdb_id", F.year(d).cast("long").alias("year"),
+                           iso_week(d).cast("int").alias("week_of_year_iso"), "distributor")
+                  .agg(_sum38("revenue").alias("revenue"), F.count(F.lit(1)).alias("days"),
+                       F.sum(F.col("theaters").cast("long")).alias("theater_days")))
+    run_weeks = (weekly.where(F.col("week_number_since_release").isNotNull())
+                 .select("imdb_id", "year", "week_of_year_iso",
+                         F.col("week_number_since_release").cast("long").alias("week_number_since_release")))
+    tiers = distributors.select("distributor", "distributor_category")
+    return (film_weeks.join(run_weeks, ["imdb_id", "year", "week_of_year_iso"]).join(tiers, "distributor")
+            .groupBy("distributor_category", "week_number_since_release")
+            .agg(F.count_distinct("imdb_id").cast("long").alias("films"), _sum38("revenue").alias("revenue"),
+                 F.sum("theater_days").alias("theater_days"), F.sum("days").alias("_days"))
+            .select("distributor_category", "week_number_since_release", "films", "revenue", "theater_days",
+                    ratio(F.col("theater_days"), F.col("_days")).alias("avg_theaters"),
+                    ratio(F.col("revenue"), F.col("theater_days")).alias("revenue_per_theater")))
+
+
+def talent_track_record(movies: DataFrame, lifetime: DataFrame) -> DataFrame:
+    """Films, revenue, ratings and best film of each credited director and actor.
+    A film counts in full for each of its people, and once per role."""
+    def credits(column: str, role: str):
+        names = F.array_distinct(F.transform(F.split(column, ","), lambda n: F.trim(n)))
+        named = F.filter(names, lambda n: ~n.isin("", "N/A"))
+        return F.coalesce(F.transform(named, lambda n: F.struct(F.lit(role).alias("role"), n.alias("name"))), F.array())
+
+    earned = F.col("total_revenue").isNotNull()
+    best = F.min(F.when(earned, F.struct((-F.col("total_revenue")).alias("rank"), "imdb_id")))
+    people = F.explode(F.concat(credits("director", "director"), credits("actors", "actor")))
+    return (movies.join(lifetime.select("imdb_id", "total_revenue"), "imdb_id", "left")
+            .select("imdb_id", "year", "imdb_rating", "total_revenue", people.alias("credit"))
+            .groupBy("credit.role", "credit.name")
+            .agg(F.count_distinct("imdb_id").cast("long").alias("films"),
+                 _sum38("total_revenue").alias("total_revenue"),
+                 F.avg(F.col("imdb_rating").cast("double")).alias("avg_rating"),
+                 F.min("year").cast("int").alias("first_year"), F.max("year").cast("int").alias("last_year"),
+                 best["imdb_id"].alias("best_film")))

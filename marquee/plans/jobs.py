@@ -248,6 +248,21 @@ def holdover_by_release_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.holdover_by_release_month(i.weekly, i.movies)
 
 
+def opening_competition(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return analytics.opening_competition(i.weekly, i.movies)
+
+
+def screen_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return analytics.screen_density(i.daily_base, i.int_weekly, i.distributors)
+
+
+def talent_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return analytics.talent_track_record(i.movies, analytics.movie_lifetime_totals(i.daily_base))
+
+
 def lifetime_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
     return forecast_lifetime(i.daily_base, i.movies)

@@ -524,7 +524,45 @@ SELECT p.month, p.distributor, CAST(p.revenue AS DECIMAL(38,2)) AS revenue,
        CASE WHEN t.total = 0 THEN NULL ELSE CAST(p.revenue AS DOUBLE) / CAST(t.total AS DOUBLE) END AS share
 FROM per p JOIN tot t USING (month) WHERE p.distributor IS NOT NULL"""
 
+OPENING_COMPETITION = f"""{MARTS},
+openings AS (
+  SELECT imdb_id, title, CAST(date_trunc('week', m.released_date) AS DATE) AS opening_week, opening_revenue
+  FROM (SELECT imdb_id, CAST(sum(weekly_revenue) AS DECIMAL(38,2)) AS opening_revenue
+        FROM weekly_fact WHERE week_number_since_release = 1 GROUP BY imdb_id) JOIN movies m USING (imdb_id)),
+weeks AS (SELECT opening_week, count(*) AS films_opening, CAST(sum(opening_revenue) AS DECIMAL(38,2)) AS week_opening_revenue
+          FROM openings GROUP BY opening_week)
+SELECT opening_week, imdb_id, title, opening_revenue, films_opening, week_opening_revenue,
+       CASE WHEN week_opening_revenue <> 0
+            THEN CAST(opening_revenue AS DOUBLE) / CAST(week_opening_revenue AS DOUBLE) END AS share
+FROM openings JOIN weeks USING (opening_week)"""
+
+SCREEN_DENSITY = f"""{MARTS},
+{DISTRIBUTORS}
+SELECT t.distributor_category, w.week_number_since_release, count(DISTINCT d.imdb_id) AS films,
+       CAST(sum(d.revenue) AS DECIMAL(38,2)) AS revenue, CAST(sum(d.theaters) AS BIGINT) AS theater_days,
+       avg(CAST(d.theaters AS DOUBLE)) AS avg_theaters,
+       CAST(sum(d.revenue) AS DOUBLE) / sum(d.theaters) AS revenue_per_theater
+FROM daily d JOIN distributors t ON t.distributor = d.distributor
+JOIN weekly_fact w ON w.imdb_id = d.imdb_id AND w.year = year(d.revenue_date) AND w.week_of_year_iso = week(d.revenue_date)
+WHERE d.revenue IS NOT NULL AND d.theaters > 0 AND w.week_number_since_release IS NOT NULL
+GROUP BY 1, 2"""
+
+TALENT_TRACK_RECORD = f"""{MARTS},
+credits AS (
+  SELECT DISTINCT imdb_id, role, trim(name) AS name
+  FROM (SELECT imdb_id, 'director' AS role, unnest(string_split(director, ',')) AS name FROM movies
+        UNION ALL SELECT imdb_id, 'actor', unnest(string_split(actors, ',')) FROM movies)),
+earned AS (SELECT imdb_id, sum(revenue) AS earned FROM daily WHERE imdb_id IS NOT NULL GROUP BY imdb_id)
+SELECT role, name, count(*) AS films, CAST(sum(earned) AS DECIMAL(38,2)) AS total_revenue,
+       avg(CAST(imdb_rating AS DOUBLE)) AS avg_rating, min(year) AS first_year, max(year) AS last_year,
+       first(imdb_id ORDER BY earned DESC, imdb_id) FILTER (WHERE earned IS NOT NULL) AS best_film
+FROM credits JOIN movies USING (imdb_id) LEFT JOIN earned USING (imdb_id)
+WHERE name NOT IN ('', 'N/A') GROUP BY role, name"""
+
 ORACLE_SQL = {
+    "opening_competition": OPENING_COMPETITION,
+    "screen_density": SCREEN_DENSITY,
+    "talent_track_record": TALENT_TRACK_RECORD,
     "weekend_revenue_share": WEEKEND_REVENUE_SHARE,
     "distributor_monthly_share": DISTRIBUTOR_MONTHLY_SHARE,
     "title_normalize": TITLE_NORMALIZE,
