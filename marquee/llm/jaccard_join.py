@@ -93,8 +93,8 @@ def sets_of(docs: DataFrame) -> DataFrame:
 
 
 def follow(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Split buckets: the (key, node) that each (key, node) goes on to. Sets move
-    once, however many buckets they are in."""
+    """Split buckets: the (key, node) that each (key, node) goes on to. Only sets in
+    these buckets move, and once, however many of the buckets they are in."""
     def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for paths, node, payload in zip(*[batch.column(c).to_pylist() for c in ("paths", "node", "payload")], strict=True):
@@ -104,7 +104,8 @@ def follow(members: DataFrame, sets: DataFrame) -> DataFrame:
                 yield pa.record_batch({"key": pa.array(keys, pa.int64()), "node": pa.array([node] * len(keys), pa.int64())})
 
     paths = members.groupBy("node").agg(F.collect_list("key").alias("paths"))
-    return (sets.select("node", "payload").join(paths, "node").select("node", "paths", "payload")
+    split = possible_hits(sets.select("node", "payload"), members.select("node").distinct(), "node", "_split")
+    return (split.where("_split").join(paths, "node").select("node", "paths", "payload")
             .mapInArrow(choose, "key long, node long"))
 
 
@@ -147,8 +148,11 @@ def link_texts(docs: DataFrame) -> DataFrame:
     first = stored(shared_keys(members), "paths")
     partnered = stored(nodes.join(first.select("node").distinct(), "node")
                        .select("digest", "least_id", "node", "copies"), "partnered")
-    # Texts stay where they are: only the sets of those that may have a partner move.
-    wanted = possible_hits(keyed, partnered.select("digest"), "digest", "_wanted").where("_wanted")
+    # Texts stay where they are: only the sets of those that may have a partner
+    # move, and of equal texts only one.
+    wanted = possible_hits(keyed.withColumn("_copy", F.concat_ws(":", "digest", "doc_id")),
+                           partnered.select(F.concat_ws(":", "digest", "least_id").alias("_copy")),
+                           "_copy", "_wanted").where("_wanted")
     sets = stored(sets_of(wanted).join(partnered.withColumnRenamed("digest", "_digest"),
                                        (F.col("digest") == F.col("_digest")) & F.col("doc_id").eqNullSafe(F.col("least_id")))
                   .dropDuplicates(["digest", "least_id"]).select("node", "copies", "payload"), "sets")
