@@ -59,8 +59,10 @@ def similar(a: list[bytes], b: list[bytes]) -> np.ndarray:
     return common / np.maximum(sizes[0][:, None] + sizes[1] - common, 1) >= THRESHOLD
 
 
-def first_paths(docs: DataFrame) -> DataFrame:
-    """Per document the keys of the first choice in each run."""
+def shingled(docs: DataFrame) -> DataFrame:
+    """Per document the ``keys`` of the first choice in each run, and as binary
+    ``payload`` its whole shingle set, 32 bits of each hash. Two sets of 500 agree
+    by chance in one shingle of 10,000 comparisons, at any corpus size."""
     runs = runs_needed()
 
     def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,24 +74,13 @@ def first_paths(docs: DataFrame) -> DataFrame:
             row, keys = np.concatenate([doc[at] for at, _ in found]), np.concatenate([k for _, k in found])
             order = np.argsort(row, kind="stable")
             ends = np.searchsorted(row[order], np.arange(batch.num_rows + 1)).astype(np.int32)
+            short = (tokens >> np.uint64(32)).astype(np.uint32)
+            sets = [short[a:b].tobytes() for a, b in zip(borders[:-1], borders[1:], strict=True)]
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "digest": batch.column("digest"),
-                                   "keys": pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[order], pa.int64()))})
-
-    return docs.mapInArrow(choose, "doc_id long, digest string, keys array<long>")
-
-
-def sets_of(docs: DataFrame) -> DataFrame:
-    """Whole shingle sets as binary ``payload``, 32 bits of each hash. Two sets of
-    500 agree by chance in one shingle of 10,000 comparisons, at any corpus size."""
-    def collect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, most=1 << 20):
-            tokens, borders = shingle_sets(batch.column("text"))
-            tokens = (tokens >> np.uint64(32)).astype(np.uint32)
-            sets = [tokens[a:b].tobytes() for a, b in zip(borders[:-1], borders[1:], strict=True)]
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "digest": batch.column("digest"),
+                                   "keys": pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[order], pa.int64())),
                                    "payload": pa.array(sets, pa.binary())})
 
-    return docs.select("doc_id", "digest", "text").mapInArrow(collect, "doc_id long, digest string, payload binary")
+    return docs.mapInArrow(choose, "doc_id long, digest string, keys array<long>, payload binary")
 
 
 def follow(members: DataFrame, sets: DataFrame) -> DataFrame:
@@ -140,25 +131,19 @@ def link_texts(docs: DataFrame) -> DataFrame:
     links are exact; a pair at the threshold is missed with a chance of
     1 - ``TARGET_RECALL``. Equal doc_ids are kept apart by their texts."""
     keyed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("digest", F.md5("text"))
-    paths = stored(first_paths(keyed), "first-paths")
-    nodes = stored(paths.groupBy("digest").agg(F.min("doc_id").alias("least_id"), F.count("*").alias("copies"),
-                                               F.first("keys").alias("keys"))
-                   .withColumn("node", F.monotonically_increasing_id()), "texts")
+    texts = stored(shingled(keyed).withColumn("row", F.monotonically_increasing_id()), "shingled")
+    # Of equal texts one row stands for all.
+    nodes = stored(texts.groupBy("digest").agg(F.min("row").alias("node"), F.min("doc_id").alias("least_id"),
+                                               F.count("*").alias("copies"), F.first("keys").alias("keys")), "texts")
     members = nodes.select(F.explode(F.array_distinct("keys")).alias("key"), "node")
     first = stored(shared_keys(members), "paths")
-    partnered = stored(nodes.join(first.select("node").distinct(), "node")
-                       .select("digest", "least_id", "node", "copies"), "partnered")
-    # Texts stay where they are: only the sets of those that may have a partner
-    # move, and of equal texts only one.
-    wanted = possible_hits(keyed.withColumn("_copy", F.concat_ws(":", "digest", "doc_id")),
-                           partnered.select(F.concat_ws(":", "digest", "least_id").alias("_copy")),
-                           "_copy", "_wanted").where("_wanted")
-    sets = stored(sets_of(wanted).join(partnered.withColumnRenamed("digest", "_digest"),
-                                       (F.col("digest") == F.col("_digest")) & F.col("doc_id").eqNullSafe(F.col("least_id")))
-                  .dropDuplicates(["digest", "least_id"]).select("node", "copies", "payload"), "sets")
+    partnered = stored(nodes.join(first.select("node").distinct(), "node").select("node", "copies"), "partnered")
+    # Only the sets of texts that may have a partner move.
+    sets = (possible_hits(texts.select(F.col("row").alias("node"), "payload"), partnered, "node", "_wanted")
+            .where("_wanted").join(partnered, "node").select("node", "copies", "payload"))
     found = bucket_links(small_buckets(first, sets), sets, similar)
     groups = nodes.select("node", "digest").join(node_groups(nodes, found), "node")
-    return (paths.select("doc_id", "digest").join(groups, "digest")
+    return (texts.select("doc_id", "digest").join(groups, "digest")
             .select("doc_id", "n_links", F.col("component_id").alias("class_id"), "digest")
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id"))))
 
