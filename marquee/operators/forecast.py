@@ -1,20 +1,18 @@
 """Lifetime revenue forecast of films still in release.
 
-Each film is summarised by its revenue over the first ``early_days`` days of
-its run. On films whose runs have ended (no revenue for ``ended_after_days``
-before the latest revenue day) a log-log least-squares line
+A film is judged by its revenue over the days that it has had, 14 at most. For
+each such number of days a log-log least-squares line
 
-    log(lifetime revenue) = a + b * log(early revenue)
+    log(lifetime revenue) = a + b * log(revenue over the first days)
 
-is fitted from five distributed sums, so only those scalars reach the driver
-whatever the number of films. Current films get ``exp(a + b * log(early))``,
-never less than what they have already earned.
+is fitted on films whose runs have ended (no revenue for ``ended_after_days``
+before the latest revenue day), cut to the same days. So a film in its third day
+is compared with the first three days of others, not with their first fortnight.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,41 +25,45 @@ ENDED_AFTER_DAYS = 30
 
 
 def film_runs(daily: DataFrame, early_days: int = EARLY_DAYS) -> DataFrame:
-    """Per film: first and last revenue day, revenue in the first
-    ``early_days`` days and revenue to date (two aggregations, both partial)."""
-    rows = daily.where(F.col("imdb_id").isNotNull()).select("imdb_id", "revenue_date", "revenue")
-    spans = rows.groupBy("imdb_id").agg(F.min("revenue_date").alias("first_date"),
-                                        F.max("revenue_date").alias("last_date"),
-                                        F.sum("revenue").alias("revenue_to_date"))
-    early = (rows.join(spans.select("imdb_id", "first_date"), "imdb_id")
-             .where(F.col("revenue_date") < F.date_add("first_date", early_days))
-             .groupBy("imdb_id").agg(F.sum("revenue").alias("early_revenue")))
-    return spans.join(early, "imdb_id", "left")
-
-
-def fit_log_line(train: DataFrame) -> tuple[float, float, int]:
-    """Least-squares (a, b) of log(lifetime) on log(early) over films with
-    positive early and lifetime revenue; returns (a, b, films used)."""
-    usable = train.where((F.col("early_revenue") > 0) & (F.col("revenue_to_date") > 0)).select(
-        F.log(F.col("early_revenue").cast("double")).alias("x"),
-        F.log(F.col("revenue_to_date").cast("double")).alias("y"))
-    s = usable.agg(F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
-                   F.sum(F.col("x") * F.col("x")).alias("sxx"),
-                   F.sum(F.col("x") * F.col("y")).alias("sxy")).first()
-    n = int(s["n"] or 0)
-    if n == 0:
-        return 0.0, 1.0, 0
-    var = s["sxx"] - s["sx"] * s["sx"] / n
-    b = (s["sxy"] - s["sx"] * s["sy"] / n) / var if n > 1 and var > 1e-12 else 1.0
-    a = (s["sy"] - b * s["sx"]) / n
-    return float(a), float(b), n
-
-
-def predict(films: DataFrame, a: float, b: float) -> DataFrame:
+    """Per film: first and last revenue day, revenue to date, and ``early``, its
+    revenue over the first 1, 2, ... ``early_days`` days. Rows are summed by day
+    first, so a film holds at most one value for each day of its run."""
+    by_day = (daily.where("imdb_id IS NOT NULL AND revenue_date IS NOT NULL").groupBy("imdb_id", "revenue_date")
+              .agg(F.sum("revenue").cast("decimal(38,2)").alias("revenue")))
+    films = by_day.groupBy("imdb_id").agg(
+        F.min("revenue_date").alias("first_date"), F.max("revenue_date").alias("last_date"),
+        F.sum("revenue").cast("decimal(38,2)").alias("revenue_to_date"),
+        F.collect_list(F.struct("revenue_date", "revenue")).alias("_days"))
+    early = [F.expr(f"""aggregate(filter(_days, d -> d.revenue_date < date_add(first_date, {k})),
+                        cast(0 AS decimal(38,2)),
+                        (total, d) -> cast(total + coalesce(d.revenue, 0) AS decimal(38,2)))""")
+             for k in range(1, early_days + 1)]
+    return films.withColumn("early", F.array(*early)).drop("_days")
+
+
+def fit_log_lines(ended: DataFrame) -> DataFrame:
+    """One line for each number of days: days, training_films, slope, intercept.
+    Films without positive revenue take no part; where all films earned the same,
+    the slope is 1."""
+    points = (ended.select("revenue_to_date", F.posexplode("early").alias("_at", "early_revenue"))
+              .where("early_revenue > 0 AND revenue_to_date > 0")
+              .select((F.col("_at") + 1).alias("days"), F.log(F.col("early_revenue").cast("double")).alias("x"),
+                      F.log(F.col("revenue_to_date").cast("double")).alias("y")))
+    return (points.groupBy("days")
+            .agg(F.count("*").alias("training_films"), F.avg("x").alias("_x"), F.avg("y").alias("_y"),
+                 F.coalesce(F.regr_slope("y", "x"), F.lit(1.0)).alias("slope"))
+            .select("days", "training_films", "slope", (F.col("_y") - F.col("slope") * F.col("_x")).alias("intercept")))
+
+
+def predict(films: DataFrame, lines: DataFrame) -> DataFrame:
+    """``films`` with ``days`` observed, early_revenue over them and the forecast,
+    never less than what a film has earned already. ``lines`` has one row for each
+    number of days."""
     early = F.col("early_revenue").cast("double")
-    raw = F.when(early > 0, F.exp(F.lit(a) + F.lit(b) * F.log(early)))
-    return films.withColumn("forecast_lifetime_revenue",
-                            F.greatest(raw, F.col("revenue_to_date").cast("double")))
+    fitted = F.when(early > 0, F.exp(F.col("intercept") + F.col("slope") * F.log(early)))
+    return (films.withColumn("early_revenue", F.element_at("early", F.col("days")))
+            .join(F.broadcast(lines), "days", "left")
+            .withColumn("forecast_lifetime_revenue", F.greatest(fitted, F.col("revenue_to_date").cast("double"))))
 
 
 def lifetime_revenue_forecast(daily: DataFrame, movies: DataFrame, early_days: int = EARLY_DAYS,
@@ -69,24 +71,18 @@ def lifetime_revenue_forecast(daily: DataFrame, movies: DataFrame, early_days: i
     """Forecast lifetime revenue of every current film (revenue within
     ``ended_after_days`` of the latest day), trained on ended films.
 
-    The per-film summary feeds three actions (latest day, fit, forecast), so
-    it is checkpointed once to the shared checkpoint folder (one row per film)
-    instead of recomputing the daily rows three times."""
+    The per-film summary is read three times (latest day, fit, forecast), so it
+    is checkpointed once to the shared checkpoint folder (one row per film)
+    instead of recomputing the daily rows."""
     ensure_checkpoint_dir(daily.sparkSession)
     runs = film_runs(daily, early_days).checkpoint(eager=True)
-    latest = runs.agg(F.max("last_date")).first()[0]
-    if latest is None:
-        latest = dt.date(1970, 1, 1)
+    latest = runs.agg(F.max("last_date")).first()[0] or dt.date(1970, 1, 1)
     cut = F.lit(latest - dt.timedelta(days=ended_after_days))
-    ended = runs.where(F.col("last_date") < cut)
-    a, b, n = fit_log_line(ended)
-    current = runs.where(F.col("last_date") >= cut)
+    lines = fit_log_lines(runs.where(F.col("last_date") < cut))
+    days = F.least(F.datediff(F.lit(latest), "first_date") + 1, F.lit(early_days))
+    current = runs.where(F.col("last_date") >= cut).withColumn("days", days)
     titles = broadcast_if_small(movies.select("imdb_id", "title"))
-    return (predict(current, a, b).join(titles, "imdb_id", "left")
-            .select("imdb_id", "title", "first_date", "last_date",
-                    F.col("early_revenue").cast("decimal(38,2)").alias("early_revenue"),
-                    F.col("revenue_to_date").cast("decimal(38,2)").alias("revenue_to_date"),
-                    "forecast_lifetime_revenue",
-                    F.lit(n).cast("long").alias("training_films"),
-                    F.lit(a if math.isfinite(a) else None).cast("double").alias("intercept"),
-                    F.lit(b if math.isfinite(b) else None).cast("double").alias("slope")))
+    return (predict(current, lines).join(titles, "imdb_id", "left")
+            .select("imdb_id", "title", "first_date", "last_date", F.col("days").alias("observed_days"),
+                    "early_revenue", "revenue_to_date", "forecast_lifetime_revenue",
+                    F.coalesce("training_films", F.lit(0)).alias("training_films"), "intercept", "slope"))
