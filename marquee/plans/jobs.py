@@ -498,6 +498,13 @@ def marts_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.row_counts(wh.MARTS)
 
 
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Builds and stores the marts once, then every report from them."""
+    warehouse = _staged_warehouse(spark, data_dir, "dashboard")
+    warehouse.rebuild_marts(AUDIT_TIME)
+    return warehouse.store_reports()
+
+
 def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily refresh over a warehouse started from the given tables."""
     warehouse = _seeded(spark, data_dir, "warehouse")

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import dimensions, enrichment, facts, ingest, merge, staging
+from marquee.operators import dimensions, enrichment, facts, ingest, merge, quality, reports, staging
 from marquee.sources import schemas
 from marquee.sources.tables import TableStore
 
@@ -34,6 +34,10 @@ FCT_DAILY = "fct_daily_revenues"
 FCT_WEEKLY = "fct_weekly_revenues"
 
 MARTS = [DIM_DATES, DIM_DISTRIBUTORS, DIM_MOVIES, FCT_DAILY, FCT_WEEKLY]
+
+# What each report adds up, where it reports revenue.
+REPORT_REVENUE = {"revenue_trend": "daily_revenue", "movie_daily_series": "revenue",
+                  "movie_weekly_series": "weekly_revenue"}
 REFRESH_TABLES = [RAW, LOG, STAGED, QUEUE, STORE, USAGE] + MARTS
 
 # Given tables a warehouse can start from, by warehouse table.
@@ -173,6 +177,41 @@ class Warehouse:
     def marts(self) -> dict[str, DataFrame]:
         return {name: self.read(name) for name in MARTS}
 
+    def reports(self) -> dict[str, DataFrame]:
+        """Every dashboard report and the quality report, read from the stored
+        marts alone: later raw rows show only after the next rebuild."""
+        marts = self.marts()
+        daily, movies, distributors = marts[FCT_DAILY], marts[DIM_MOVIES], marts[DIM_DISTRIBUTORS]
+        return {
+            "report_date_range": reports.report_date_range(daily),
+            "top_movies_last_week": reports.top_movies(daily, movies, "week"),
+            "top_movies_last_month": reports.top_movies(daily, movies, "month"),
+            "top_movies_last_year": reports.top_movies(daily, movies, "year"),
+            "top_movies_all_time": reports.top_movies(daily, movies, "all"),
+            "revenue_trend": reports.revenue_trend(daily, distributors),
+            "top_distributors": reports.top_distributors(daily, distributors),
+            "distributor_share": reports.distributor_share(daily, distributors),
+            "distributor_leaderboard": reports.distributor_leaderboard(distributors),
+            "movie_titles": reports.movie_titles(movies),
+            "movie_summary": reports.movie_summary(daily, movies),
+            "movie_daily_series": reports.movie_daily_series(daily, movies),
+            "movie_weekly_series": reports.movie_weekly_series(marts[FCT_WEEKLY], movies),
+            "quality_report": quality.quality_report(marts),
+        }
+
+    def store_reports(self) -> DataFrame:
+        """Write each report as its own table; returns report, row_count and
+        revenue, the sum of the revenue that it shows."""
+        totals = []
+        for name, report in self.reports().items():
+            self.tables.write(name, report)
+            column = REPORT_REVENUE.get(name, "total_revenue")
+            revenue = F.sum(column) if column in report.columns else F.lit(None)
+            totals.append(self.tables.read(name, report.schema).agg(
+                F.count("*").alias("row_count"), revenue.cast("decimal(38,2)").alias("revenue"))
+                .select(F.lit(name).alias("report"), "row_count", "revenue"))
+        return reduce(DataFrame.unionByName, totals)
+
     def row_counts(self, names: list[str]) -> DataFrame:
         """(table_name, row_count) of the given tables as they are now."""
         counts = [self.read(n).agg(F.count(F.lit(1)).cast("long").alias("row_count"))
