@@ -95,11 +95,16 @@ def run_outcomes(due: DataFrame, day_replies: DataFrame) -> DataFrame:
     return apply_stop(run_lookups(due, day_replies))
 
 
-def apply_stop(classified: DataFrame) -> DataFrame:
+def apply_stop(classified: DataFrame, live: bool = False) -> DataFrame:
     """Final outcomes of classified lookups: the first stopping rank (one
-    scalar) and every later rank become 'skipped'."""
-    stop_rank = classified.where(F.col("outcome") == STOP).agg(F.min("rank")).first()[0]
+    scalar) and every later rank become 'skipped'. ``live`` lookups ran side by
+    side, so only those that met the stop are skipped and all others count."""
     outcome = F.col("outcome")
+    stop_rank = None
+    if live:
+        outcome = F.when(outcome == STOP, F.lit(SKIPPED)).otherwise(outcome)
+    else:
+        stop_rank = classified.where(outcome == STOP).agg(F.min("rank")).first()[0]
     if stop_rank is not None:
         outcome = F.when(F.col("rank") >= F.lit(stop_rank), F.lit(SKIPPED)).otherwise(outcome)
     return classified.select(
@@ -119,16 +124,29 @@ def fetch_replies(due: DataFrame, lookup: Callable[[str], tuple[int | None, str
     recorded-reply schema so the same classification applies. Spark may rerun a
     task, so requests are at-least-once: write the result once and read it
     back before applying it.
+
+    A task that gets a quota or key error sends no further request; its other
+    titles get the same reply, which leaves them due.
     """
     from concurrent.futures import ThreadPoolExecutor
 
     import pandas as pd
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        stops: list[tuple[int | None, str | None]] = []
+
+        def answer(title: str) -> tuple[int | None, str | None]:
+            if stops:
+                return stops[0]
+            status, body = lookup(title)
+            if status == 401 or (status == 200 and f'"{QUOTA_ERROR}"' in (body or "")):
+                stops.append((status, body))
+            return status, body
+
         with ThreadPoolExecutor(max_workers=concurrency) as pool:
             for pdf in batches:
                 titles = pdf["clean_title"].tolist()
-                answers = list(pool.map(lookup, titles))
+                answers = list(pool.map(answer, titles))
                 yield pd.DataFrame({
                     "reply_id": pdf["rank"].astype("int64"),
                     "request_title": titles,
@@ -138,7 +156,7 @@ def fetch_replies(due: DataFrame, lookup: Callable[[str], tuple[int | None, str
                 })
 
     schema = "reply_id bigint, request_title string, requested_on date, http_status int, body string"
-    return due.select("clean_title", "rank").repartition(partitions).mapInPandas(ask, schema)
+    return due.select("clean_title", "rank").repartition(partitions).sortWithinPartitions("rank").mapInPandas(ask, schema)
 
 
 def omdb_lookup(api_key: str, base_url: str = "https://www.omdbapi.com/", timeout: float = 10.0):

@@ -112,27 +112,24 @@ class Warehouse:
         self.tables.write(QUEUE, merge.fetch_queue_refresh(self.read(STAGED), previous))
 
     # -- enrichment ----------------------------------------------------------
-    def enrich(self, replies: DataFrame | None, day: dt.date, lookup=None,
-               budget: int | None = None) -> DataFrame:
+    def enrich(self, replies: DataFrame | None, day: dt.date, lookup=None) -> DataFrame:
         """One lookup run for ``day``: outcomes are written once, then applied to
         the metadata store, the usage log and the queue. Returns the outcomes.
 
         ``replies`` are recorded service replies; alternatively ``lookup``
         (title -> (status, body)) asks the service from the executors, and the
         replies are written once before use, since a rerun task may repeat a
-        request. ``budget`` caps the run at that many due titles, in rank
-        order; the rest stay due for the next run.
+        request. Once the service's quota is spent, titles not yet answered stay
+        due for the next run.
         """
         queue = self.read(QUEUE)
         due = enrichment.fetch_due(queue, day)
-        if budget is not None:
-            due = due.where(F.col("rank") <= F.lit(budget))
         if lookup is not None:
             self.tables.write(REPLIES, enrichment.fetch_replies(due, lookup, day))
             replies = self.tables.read(REPLIES)
         lookups = enrichment.run_lookups(due, enrichment.first_reply_per_title(replies, day))
         self.tables.write(OUTCOMES, lookups)
-        outcomes = enrichment.apply_stop(self.tables.read(OUTCOMES))
+        outcomes = enrichment.apply_stop(self.tables.read(OUTCOMES), live=lookup is not None)
 
         fetched = outcomes.where(F.col("outcome") == enrichment.STORED).select(
             "imdb_id", F.col("body").alias("data"), F.lit(day).alias("last_updated"),

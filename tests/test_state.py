@@ -1,6 +1,7 @@
 """Loads, upserts and enrichment on small invented state tables."""
 
 import datetime as dt
+import time
 import json
 
 from pyspark.sql import Window
@@ -202,7 +203,23 @@ def test_fetch_due_ranks_like_one_window(spark):
     assert due.exceptAll(plain).count() == 0 and plain.exceptAll(due).count() == 0
 
 
-def test_live_enrichment_with_budget(spark, tmp_path):
+def test_no_request_after_a_quota_error(spark, tmp_path):
+    due = spark.createDataFrame([(t, None, i) for i, t in enumerate("abcd", 1)],
+                                "clean_title string, max_date date, rank bigint")
+    asked = str(tmp_path / "asked")
+
+    def lookup(title):  # a stand-in for the metadata service, with a quota of one request
+        with open(asked, "a") as f:
+            f.write(title)
+        return (200, FOUND) if title == "a" else (200, '{"Response": "False", "Error": "Request limit reached!"}')
+
+    replies = enrichment.fetch_replies(due, lookup, D(2024, 3, 15), partitions=1, concurrency=1)
+    got = {r["request_title"]: r["outcome"] for r in enrichment.classify_replies(replies).collect()}
+    assert got == {"a": "stored", "b": "stop", "c": "stop", "d": "stop"}
+    assert open(asked).read() == "ab"
+
+
+def test_live_enrichment_keeps_replies_beside_a_quota_error(spark, tmp_path):
     day = D(2024, 3, 15)
     queue = spark.createDataFrame([(t, D(2024, 1, 10 - i), None, None) for i, t in enumerate(["a", "b", "c"])],
                                   schemas.FETCH_QUEUE)
@@ -213,10 +230,13 @@ def test_live_enrichment_with_budget(spark, tmp_path):
     warehouse = wh.Warehouse(spark, str(tmp_path))
 
     def lookup(title):  # a stand-in for the metadata service
-        return (200, FOUND) if title == "a" else (500, None)
+        if title == "a":  # answered last, when the others have their replies
+            time.sleep(2)
+            return 401, None
+        return (200, FOUND) if title == "b" else (500, None)
 
-    outcomes = {r["clean_title"]: r["outcome"] for r in warehouse.enrich(None, day, lookup=lookup, budget=2).collect()}
-    assert outcomes == {"a": "stored", "b": "error"}
+    outcomes = {r["clean_title"]: r["outcome"] for r in warehouse.enrich(None, day, lookup=lookup).collect()}
+    assert outcomes == {"a": "skipped", "b": "stored", "c": "error"}
     q = {r[0]: (r[2], r[3]) for r in warehouse.read(wh.QUEUE).collect()}
-    assert q == {"a": (day, None), "b": (None, day), "c": (None, None)}
+    assert q == {"a": (None, None), "b": (day, None), "c": (None, day)}
     assert warehouse.read(wh.USAGE).first()["request_count"] == 2
