@@ -22,14 +22,19 @@ DEPTH = 4
 # Tokens that a set follows from one path, on average: 1 / THRESHOLD keeps pairs
 # at the threshold together on and on, while dissimilar ones die out.
 BRANCHES = 1 / THRESHOLD
+# The same where a large bucket is split: so many that splits hardly lose a pair.
+SPLIT_BRANCHES = 4.0
 
 
 def runs_needed(recall: float = TARGET_RECALL) -> int:
-    """Repetitions after which a pair at the threshold has met with this chance.
-    Such a pair shares 2t / (1 + t) of each set, so that one run brings it
-    together with a chance of 1 - exp(-BRANCHES * 2t / (1 + t))."""
-    missed = math.exp(-BRANCHES * 2 * THRESHOLD / (1 + THRESHOLD))
-    return math.ceil(math.log(1 - recall) / math.log(missed))
+    """Repetitions after which a pair at the threshold has met with this chance,
+    even if each bucket it shares is split ``DEPTH`` times. Such a pair shares at
+    least ``THRESHOLD`` of the larger set, just that if it contains the smaller
+    one. A path is lost for the pair if all paths that it splits into are."""
+    lost = 0.0
+    for _ in range(DEPTH):
+        lost = math.exp(-SPLIT_BRANCHES * THRESHOLD * (1 - lost))
+    return math.ceil(math.log(1 - recall) / (-BRANCHES * THRESHOLD * (1 - lost)))
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -43,11 +48,12 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes[new], np.searchsorted(doc[new], np.arange(len(texts) + 1))
 
 
-def chosen(tokens: np.ndarray, size: np.ndarray, path: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def chosen(tokens: np.ndarray, size: np.ndarray, path: int | np.ndarray,
+           branches: float = BRANCHES) -> tuple[np.ndarray, np.ndarray]:
     """Places of the tokens by which a path goes on, and the keys it leads to.
     The choice depends on path and token alone, so sets choose shared tokens alike."""
     keys = mix(tokens ^ mix(np.asarray(path, np.uint64)))
-    at = np.flatnonzero(keys < (np.minimum(BRANCHES / size, 0.999999) * 2.0 ** 64).astype(np.uint64))
+    at = np.flatnonzero(keys < (np.minimum(branches / size, 0.999999) * 2.0 ** 64).astype(np.uint64))
     return at, mix(keys[at], 1).view(np.int64)
 
 
@@ -84,20 +90,24 @@ def shingled(docs: DataFrame) -> DataFrame:
 
 
 def follow(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Split buckets: the (key, node) that each (key, node) goes on to. Only sets in
-    these buckets move, and once, however many of the buckets they are in."""
+    """Split buckets: the (key, node) that each (key, node) goes on to, and as
+    ``whole`` the key it comes from. Only sets in these buckets move, and once,
+    however many of the buckets they are in."""
     def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for paths, node, payload in zip(*[batch.column(c).to_pylist() for c in ("paths", "node", "payload")], strict=True):
                 tokens = np.frombuffer(payload, np.uint32).astype(np.uint64)
-                keys = [chosen(tokens, np.array(float(len(tokens))), path & 0xFFFFFFFFFFFFFFFF)[1] for path in paths]
-                keys = np.unique(np.concatenate(keys))
-                yield pa.record_batch({"key": pa.array(keys, pa.int64()), "node": pa.array([node] * len(keys), pa.int64())})
+                size = np.array(float(len(tokens)))
+                found = [chosen(tokens, size, path & 0xFFFFFFFFFFFFFFFF, SPLIT_BRANCHES)[1] for path in paths]
+                keys, first = np.unique(np.concatenate(found), return_index=True)
+                whole = np.repeat(np.array(paths, np.int64), [len(x) for x in found])[first]
+                yield pa.record_batch({"key": pa.array(keys, pa.int64()), "node": pa.array([node] * len(keys), pa.int64()),
+                                       "whole": pa.array(whole, pa.int64())})
 
     paths = members.groupBy("node").agg(F.collect_list("key").alias("paths"))
     split = possible_hits(sets.select("node", "payload"), members.select("node").distinct(), "node", "_split")
     return (split.where("_split").join(paths, "node").select("node", "paths", "payload")
-            .mapInArrow(choose, "key long, node long"))
+            .mapInArrow(choose, "key long, node long, whole long"))
 
 
 def shared_keys(members: DataFrame) -> DataFrame:
@@ -107,16 +117,22 @@ def shared_keys(members: DataFrame) -> DataFrame:
 
 
 def small_buckets(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Split buckets over ``SMALL_BUCKET`` ``rows`` again and again. Those still large
-    after ``DEPTH`` splits hold texts that are much alike, and are compared as they are."""
+    """Split buckets over ``SMALL_BUCKET`` ``rows``, up to ``DEPTH`` times. Texts that are
+    much alike stay together in several parts; where the parts would take as many
+    comparisons as the bucket, it is compared as it is."""
     done = members.where(F.col("rows") <= SMALL_BUCKET)
     for _ in range(DEPTH):
         large = members.where(F.col("rows") > SMALL_BUCKET)
         if large.isEmpty():
             return done.select("key", "node")
-        members = stored(shared_keys(follow(large, sets)), "paths")
-        done = done.unionAll(members.where(F.col("rows") <= SMALL_BUCKET))
-    return done.unionAll(members.where(F.col("rows") > SMALL_BUCKET)).select("key", "node")
+        parts = stored(shared_keys(follow(large, sets)), "paths")
+        pairs = parts.groupBy("whole").agg(F.sum("rows").alias("pairs"))
+        alike = stored(large.select(F.col("key").alias("whole"), "rows").distinct().join(pairs, "whole")
+                       .where("pairs >= rows * rows").select("whole"), "alike")
+        done = done.unionByName(large.join(alike.withColumnRenamed("whole", "key"), "key", "left_semi"))
+        members = parts.join(alike, "whole", "left_anti").select("key", "node", "rows")
+        done = done.unionByName(members.where(F.col("rows") <= SMALL_BUCKET))
+    return done.unionByName(members.where(F.col("rows") > SMALL_BUCKET)).select("key", "node")
 
 
 def link_texts(docs: DataFrame) -> DataFrame:

@@ -45,6 +45,20 @@ def test_text_links_equal_all_pairs(spark, monkeypatch, small, depth):
     assert jaccard_join.link_texts(df.limit(0)).count() == 0
 
 
+def test_no_link_is_lost_in_large_buckets(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "SMALL_BUCKET", 2)
+    texts, expected = [], []
+    for g in range(150):
+        base = [f"footer{k}" for k in range(40)] + [f"word{g}x{k}" for k in range(280)]
+        # A short text is all but contained in a long one, at 0.80 to 0.81; long ones are too unlike each other.
+        texts += [" ".join([*base, f"end{g}x{c}"]) for c in range(4)]
+        texts += [" ".join(base + [f"more{g}x{c}x{k}" for k in range(75)]) for c in range(4)]
+        expected += [7] * 4 + [4] * 4
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["n_links"] for r in jaccard_join.link_texts(df).collect()}
+    assert [found[k] for k in range(len(texts))] == expected
+
+
 def test_embedding_links_equal_all_pairs(spark):
     random = np.random.default_rng(1)
     base = random.normal(size=(20, 16))
