@@ -105,4 +105,4 @@ def score_texts(docs: DataFrame, order: int = 2, strength: float = 1000.0) -> Da
 def held_out_scores(docs: DataFrame) -> DataFrame:
     """Scores of all documents by a model that never saw a tenth of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
-    return score_texts(docs.select("doc_id", "text", held_out.alias("held_out")))
+    return score_texts(docs.select("doc_id", "text", held_out.alias("held_out")), order=3)

@@ -87,20 +87,25 @@ def test_language_model_scores(spark, docs, empty):
     tokens = {d: [w.translate({c: c + 32 for c in range(65, 91)}) for w in re.findall(r"[^\x20\x09-\x0D]+", t or "")] + [None]
               for d, t, _ in ROWS}
     training = [t for d, t in tokens.items() if zlib.crc32(str(d).encode()) % 10]
-    counts, pairs = {}, {}
+    def histories(text, k):  # one and two tokens long, as far as the text reaches back
+        before = ("start", *text)[:k + 1]
+        return [(1, before[-1:]), (2, before[-2:])]
+    counts, grams = {}, {}
     for text in training:
-        for before, token in zip(["start", *text], text, strict=False):
+        for k, token in enumerate(text):
             counts[token] = counts.get(token, 0) + 1
-            pairs[before, token] = pairs.get((before, token), 0) + 1
+            for history in histories(text, k):
+                for gram in (history, (history, token)):
+                    grams[gram] = grams.get(gram, 0) + 1
     total = sum(counts.values())
     for doc_id, text in tokens.items():
         row, base, score = found[doc_id], 0.0, 0.0
         for k, token in enumerate(text):
             p = (counts.get(token, 0) + 0.1) / (total + 0.1 * (len(counts) + 1))
-            before = text[k - 1] if k else "start"
-            history = counts.get(before, 0) if k else len(training)
             base += math.log10(p)
-            score += math.log10((pairs.get((before, token), 0) + 1000 * p) / (history + 1000))
+            for history in histories(text, k):
+                p = (grams.get((history, token), 0) + 1000 * p) / (grams.get(history, 0) + 1000)
+            score += math.log10(p)
         assert (row["n_tokens"], row["train_tokens"]) == (len(text), total)
         assert row["n_known"] == sum(t in counts for t in text)
         assert row["base_score"] == pytest.approx(base) and row["score"] == pytest.approx(score)
