@@ -12,8 +12,10 @@ from marquee.llm import (
     ngram_lm,
     piece_codec,
     quality_crf,
+    ranked_search,
     source_mix,
     substring_dedup,
+    token_counts,
     url_filter,
 )
 
@@ -70,3 +72,13 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without passages of lines that occur earlier in the corpus."""
     return line_dedup.drop_repeated_lines(table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranked_search.search_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of tokens of every document, and whether it fits into one sequence."""
+    return token_counts.count_report(table(spark, data_dir, "documents"))
