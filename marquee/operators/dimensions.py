@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions import calendar as cal
@@ -113,24 +113,30 @@ def parse_release_date(text):
     )
 
 
-def dim_movies(store: DataFrame) -> DataFrame:
-    """Film dimension: one row per stored reply whose Year is four digits."""
-    m = metadata_fields(store).where(F.col("Year").rlike(r"\A[0-9]{4}\z"))
-    return m.select(
-        surrogate_key(F.col("imdbID"), F.col("last_updated")).alias("movie_key"),
-        F.col("imdbID").alias("imdb_id"),
+FOUR_DIGIT_YEAR = r"\A[0-9]{4}\z"
+
+
+def film_attributes() -> list[Column]:
+    """What the film dimension reads from a reply, over the reply's keys."""
+    return [
         F.col("Title").alias("title"),
-        metadata_title_key(F.col("Title")).alias("clean_title"),
         F.col("Year").try_cast("int").alias("year"),
         F.col("Rated").alias("rated"),
         parse_release_date(F.col("Released")).alias("released_date"),
         F.regexp_extract(F.col("Runtime"), r"(\d+)", 1).try_cast("int").alias("runtime_minutes"),
-        F.translate(F.col("BoxOffice"), "$,", "").try_cast("decimal(18,2)").alias("box_office_total"),
         F.col("Director").alias("director"),
         F.col("Actors").alias("actors"),
+        F.translate(F.col("BoxOffice"), "$,", "").try_cast("decimal(18,2)").alias("box_office_total"),
         F.col("imdbRating").try_cast("decimal(3,1)").alias("imdb_rating"),
         F.translate(F.col("imdbVotes"), ",", "").try_cast("int").alias("imdb_votes"),
-        F.col("last_updated"),
-    ).select("movie_key", "imdb_id", "title", "clean_title", "year", "rated", "released_date",
-             "runtime_minutes", "director", "actors", "box_office_total", "imdb_rating",
-             "imdb_votes", "last_updated")
+    ]
+
+
+def dim_movies(store: DataFrame) -> DataFrame:
+    """Film dimension: one row per stored reply whose Year is four digits."""
+    title, *others = film_attributes()
+    return metadata_fields(store).where(F.col("Year").rlike(FOUR_DIGIT_YEAR)).select(
+        surrogate_key(F.col("imdbID"), F.col("last_updated")).alias("movie_key"),
+        F.col("imdbID").alias("imdb_id"),
+        title, metadata_title_key(F.col("Title")).alias("clean_title"), *others,
+        F.col("last_updated"))

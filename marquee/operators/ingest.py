@@ -59,20 +59,18 @@ def new_feed_rows(feed: DataFrame, raw: DataFrame, watermark: dt.date,
     """Feed rows dated after ``watermark`` whose (id, date) is not in ``raw``.
 
     Plain equality: a NULL id never matches, so it always loads. Repeated rows
-    inside the batch all load. Columns follow the raw layer.
+    inside the batch all load. All columns of the feed are kept.
     """
     batch = (parsed_feed(feed).where(F.col("parsed_date") > F.lit(watermark))
-             .select("id", F.col("parsed_date").alias("date"), "title", "revenue", "theaters",
-                     "distributor"))
+             .withColumn("date", F.col("parsed_date")).select(*feed.columns))
     seen = raw.where((F.col("date") > F.lit(watermark)) & F.col("id").isNotNull()).select("id", "date")
-    new = anti_join_on_record(batch, seen).select("id", "date", "title", "revenue", "theaters", "distributor")
-    return source_scan(new, as_of)
+    return source_scan(anti_join_on_record(batch, seen).select(*feed.columns), as_of)
 
 
 def anti_join_on_record(rows: DataFrame, seen: DataFrame) -> DataFrame:
     """Rows whose (id, date) is not in ``seen``; a NULL id never matches.
     NULL ids get spread stand-in keys so they do not pile up in one task."""
-    spread = spread_null_key(rows, "id", ["date", "title", "revenue", "theaters", "distributor"])
+    spread = spread_null_key(rows, "id", [c for c in rows.columns if c != "id"])
     return restore_null_key(spread.join(seen, ["id", "date"], "left_anti"), "id")
 
 
@@ -104,11 +102,9 @@ def unlanded_rows(feed: DataFrame, raw: DataFrame, watermark: dt.date) -> DataFr
     """Readable feed rows dated on or before the watermark that never reached
     the raw layer (late arrivals the watermark skipped)."""
     rows = (parsed_feed(feed).where(F.col("parsed_date") <= F.lit(watermark))
-            .select("id", F.col("parsed_date").alias("date"), "title", "revenue", "theaters",
-                    "distributor"))
+            .withColumn("date", F.col("parsed_date")).select(*feed.columns))
     seen = raw.where((F.col("date") <= F.lit(watermark)) & F.col("id").isNotNull()).select("id", "date")
-    return anti_join_on_record(rows, seen).select(
-        "id", "date", "title", "revenue", "theaters", "distributor")
+    return anti_join_on_record(rows, seen).select(*feed.columns)
 
 
 def load_history(raw: DataFrame, late_after_days: int = 2) -> DataFrame:

@@ -89,3 +89,31 @@ def staged_after(raw: DataFrame, previous: DataFrame | None, stage, as_of: dt.da
     ``stage(raw, as_of)``; an absent or empty previous table takes everything."""
     newest = None if previous is None else previous.agg(F.max("date")).first()[0]
     return stage(raw if newest is None else raw.where(F.col("date") > F.lit(newest)), as_of)
+
+
+def rows_of(df: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Rows whose value is among ``keys``, a single column that ``df`` has too;
+    with ``left_anti`` all others. NULL equals NULL."""
+    key = keys.columns[0]
+    wanted = keys.withColumnRenamed(key, "_wanted")
+    return df.join(wanted, df[key].eqNullSafe(wanted["_wanted"]), how)
+
+
+def month_changes(added: DataFrame, staged: DataFrame, movies: DataFrame) -> DataFrame:
+    """How staged rows that were just added changed each month: their number, the
+    month's revenue before and after (NULL without any), and the films with a title
+    among them. ``staged`` has all rows, the added ones too."""
+    month = F.trunc("date", "month").alias("month")
+
+    def revenue(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy(month).agg(F.count("*").alias(f"{name}_rows"), F.sum("revenue").alias(f"{name}_revenue"),
+                                     F.count("revenue").alias(f"{name}_known"))
+
+    films = (added.select(month, "clean_title").distinct().join(movies.select("clean_title", "imdb_id"), "clean_title")
+             .groupBy("month").agg(F.count_distinct("imdb_id").alias("films")))
+    both = revenue(added, "added").join(revenue(staged, "all"), "month").join(films, "month", "left")
+    before = F.col("all_revenue") - F.coalesce("added_revenue", F.lit(0))
+    return both.select(
+        "month", F.col("added_rows").alias("loaded_rows"),
+        F.when(F.col("all_known") > F.col("added_known"), before).cast("decimal(38,2)").alias("revenue_before"),
+        F.col("all_revenue").cast("decimal(38,2)").alias("revenue_after"), F.coalesce("films", F.lit(0)).alias("films"))

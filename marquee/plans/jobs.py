@@ -15,8 +15,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import (analytics, audit, dimensions, enrichment, facts, ingest, merge,
-                               quality, reports, staging)
+from marquee.operators import (analytics, audit, dimensions, enrichment, facts, history, ingest, ledger,
+                               merge, quality, reports, staging)
 from marquee.operators.forecast import lifetime_revenue_forecast as forecast_lifetime
 from marquee.plans import warehouse as wh
 from marquee.sources import schemas
@@ -152,10 +152,23 @@ def fct_weekly_revenues(spark: SparkSession, data_dir: str) -> DataFrame:
     stored rows."""
     warehouse = wh.Warehouse(spark, new_run_folder(spark, "fct-weekly"))
     warehouse.tables.write(wh.FCT_WEEKLY, Inputs(spark, data_dir).weekly.hint("rebalance", "year"),
-                           partition_by=["year"])
+                           split_by="year")
     return warehouse.read(wh.FCT_WEEKLY).select(*facts.FCT_WEEKLY_COLUMNS)
 
 
+def film_revenue_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the ledger that counts each record once and for one film."""
+    i = Inputs(spark, data_dir)
+    store = TableStore(spark, new_run_folder(spark, "film-ledger"))
+    store.write(wh.LEDGER, ledger.film_revenue_ledger(i.staged, i.movies))
+    return store.read(wh.LEDGER)
+
+
+def film_metadata_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return history.film_metadata_history(i.table("metadata_store"), i.table("lookup_replies"))
+
+
 # -- title, distributor and market analyses ------------------------------------------
 
 def title_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -414,6 +427,14 @@ def ingest_log_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(wh.LOG)
 
 
+def late_data_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads the feed rows that the watermark skipped into a warehouse whose marts
+    are built; returns how each month changed."""
+    warehouse = _staged_warehouse(spark, data_dir, "late-data")
+    warehouse.rebuild_marts(AUDIT_TIME)
+    return warehouse.load_late(Inputs(spark, data_dir).table("revenue_feed"), LOAD_TIME, AUDIT_TIME)
+
+
 # -- enrichment state ---------------------------------------------------------------
 
 def enrich_titles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import dimensions, enrichment, facts, ingest, merge, quality, reports, staging
+from marquee.operators import dimensions, enrichment, facts, ingest, ledger, merge, quality, reports, staging
+from marquee.operators.joins import broadcast_if_small
 from marquee.sources import schemas
 from marquee.sources.tables import TableStore
 
@@ -32,6 +33,12 @@ DIM_DISTRIBUTORS = "dim_distributors"
 DIM_MOVIES = "dim_movies"
 FCT_DAILY = "fct_daily_revenues"
 FCT_WEEKLY = "fct_weekly_revenues"
+LEDGER = "film_revenue_ledger"
+LATE_ROWS = "late_rows"
+RESTATED = "restated_rows"
+
+# The facts lie in subfolders by these columns.
+FACT_SPLITS = {FCT_DAILY: "revenue_month", FCT_WEEKLY: "year"}
 
 MARTS = [DIM_DATES, DIM_DISTRIBUTORS, DIM_MOVIES, FCT_DAILY, FCT_WEEKLY]
 
@@ -62,16 +69,13 @@ class Warehouse:
         import os
         wh = cls(spark, root)
         for table, source in (tables or SEED_TABLES).items():
-            wh.tables.adopt(table, os.path.join(data_dir, f"{source}.parquet"))
+            # The raw layer keeps whatever columns its files have.
+            wh.tables.adopt(table, os.path.join(data_dir, f"{source}.parquet"), None if table == RAW else SCHEMAS[table])
         return wh
 
     def read(self, name: str) -> DataFrame:
         return self.tables.read(name, SCHEMAS.get(name))
 
-    def raw_as_loaded(self) -> DataFrame:
-        """The raw layer with all columns that its loads brought."""
-        return self.spark.read.option("mergeSchema", "true").parquet(*self.tables.parts(RAW))
-
     # -- raw layer -------------------------------------------------------
     def load_feed(self, feed: DataFrame, as_of: dt.datetime = ingest.DEFAULT_LOAD_TIME,
                source: str = ingest.FEED_SOURCE) -> DataFrame:
@@ -92,20 +96,14 @@ class Warehouse:
     # -- staging -----------------------------------------------------------
     def stage_all(self, as_of: dt.datetime = staging.DEFAULT_AS_OF) -> None:
         """Restage the whole raw layer with the columns that it has now."""
-        self.tables.write(STAGED, staging.staged_revenue(self.raw_as_loaded(), as_of))
+        self.tables.write(STAGED, staging.staged_revenue(self.tables.read(RAW), as_of))
 
     def stage_incremental(self, as_of: dt.datetime = staging.DEFAULT_AS_OF) -> None:
         """Stage the raw rows after the newest staged day. They are appended as a
-        new folder, since later days never replace staged rows; the table is
-        rewritten only when the raw layer's columns have changed."""
+        new folder, since later days never replace staged rows. The staged table
+        takes over the raw layer's current columns, also if no row is new."""
         previous = self.tables.read(STAGED) if self.tables.exists(STAGED) else None
-        fresh = merge.staged_after(self.raw_as_loaded(), previous, staging.staged_revenue, as_of)
-        if previous is None:
-            self.tables.write(STAGED, fresh)
-        elif dict(previous.dtypes) == dict(fresh.dtypes):
-            self.tables.append(STAGED, fresh)
-        else:
-            self.tables.write(STAGED, merge.schema_sync(previous, fresh))
+        self.tables.append(STAGED, merge.staged_after(self.tables.read(RAW), previous, staging.staged_revenue, as_of))
 
     def refresh_queue(self) -> None:
         previous = self.read(QUEUE)
@@ -164,12 +162,64 @@ class Warehouse:
         movies = self.tables.read(DIM_MOVIES)
         daily = facts.fct_daily_revenues(facts.daily_matches(self.read(STAGED), movies), as_of)
         self.tables.write(FCT_DAILY, daily.hint("rebalance", "revenue_month"),
-                          partition_by=["revenue_month"])
+                          split_by=FACT_SPLITS[FCT_DAILY])
 
     def build_weekly(self, as_of: dt.datetime = staging.DEFAULT_AS_OF) -> None:
         """Write the weekly fact (partitioned by year) from the stored daily fact."""
         weekly = facts.fct_weekly_revenues(facts.int_weekly_revenues(self.read(FCT_DAILY)), as_of)
-        self.tables.write(FCT_WEEKLY, weekly.hint("rebalance", "year"), partition_by=["year"])
+        self.tables.write(FCT_WEEKLY, weekly.hint("rebalance", "year"), split_by=FACT_SPLITS[FCT_WEEKLY])
+
+    def build_ledger(self) -> None:
+        """Write the film revenue ledger from the stored staging table and film dimension."""
+        self.tables.write(LEDGER, ledger.film_revenue_ledger(self.read(STAGED), self.read(DIM_MOVIES)))
+
+    # -- late rows ---------------------------------------------------------
+    def load_late(self, feed: DataFrame, load_time: dt.datetime = ingest.DEFAULT_LOAD_TIME,
+                  audit_time: dt.datetime = staging.DEFAULT_AS_OF, source: str = ingest.FEED_SOURCE) -> DataFrame:
+        """Load the feed rows that arrived after the watermark had passed their
+        day, and bring staging and facts up to date. The watermark stays.
+
+        Rows without an id can't be told from loaded ones and stay out. The raw
+        layer gets the rows last: until then a rerun finds the same late rows again,
+        and its staged rows replace those of the failed run. Returns for each month
+        with late rows their number, the staged revenue before and after, and the
+        films concerned."""
+        skipped = ingest.unlanded_rows(feed, self.read(RAW), ingest.watermark_day(self.read(LOG), source))
+        self.tables.write(LATE_ROWS, ingest.source_scan(skipped.where(F.col("id").isNotNull()), load_time))
+        late = self.tables.read(LATE_ROWS)
+        n_late, code = late.agg(F.count("*"), F.bit_xor(F.xxhash64(*late.columns))).first()
+        staged = staging.staged_revenue(late, audit_time)
+        if n_late:
+            self.tables.append(STAGED, staged, label=f"late-{n_late}-{code & (1 << 64) - 1:x}")
+            self.tables.write(DIM_DISTRIBUTORS, dimensions.dim_distributors(self.read(STAGED)))
+            self.restate(staged.select("clean_title").distinct(), audit_time)
+            self.tables.append(RAW, late)
+        return merge.month_changes(staged, self.read(STAGED), self.read(DIM_MOVIES))
+
+    def restate(self, titles: DataFrame, as_of: dt.datetime = staging.DEFAULT_AS_OF) -> None:
+        """Bring both facts up to date where staged rows of ``titles``
+        (clean_title) have changed. A row's position and its neighbours depend on its
+        title's other rows only, so no further title is computed anew."""
+        movies = self.read(DIM_MOVIES)
+        rows = merge.rows_of(self.read(STAGED), titles)
+        self.replace_changed(FCT_DAILY, titles, facts.fct_daily_revenues(facts.daily_matches(rows, movies), as_of))
+        films = movies.join(titles, "clean_title").select("imdb_id").distinct()
+        days = merge.rows_of(self.read(FCT_DAILY), films)
+        self.replace_changed(FCT_WEEKLY, films, facts.fct_weekly_revenues(facts.int_weekly_revenues(days), as_of))
+
+    def replace_changed(self, fact: str, keys: DataFrame, fresh: DataFrame) -> None:
+        """Replace a fact's rows of ``keys`` by ``fresh``, and write only those
+        months (or years) in which something other than updated_at differs."""
+        split_by = FACT_SPLITS[fact]
+        self.tables.write(RESTATED, fresh)
+        current, fresh, keys = self.read(fact), self.tables.read(RESTATED), broadcast_if_small(keys)
+        compared = [c for c in current.columns if c != "updated_at"]
+        both = fresh.select(*compared, F.lit(1).alias("_side")).unionByName(
+            merge.rows_of(current, keys).select(*compared, F.lit(-1).alias("_side")))
+        differ = both.groupBy(*compared).agg(F.sum("_side").alias("_side")).where(F.col("_side") != 0)
+        changed = F.col(split_by).isin([row[0] for row in differ.select(split_by).distinct().collect()])
+        others = merge.rows_of(current.where(changed), keys, "left_anti")
+        self.tables.replace_split(fact, others.unionByName(fresh.where(changed)).hint("rebalance", split_by))
 
     def marts(self) -> dict[str, DataFrame]:
         return {name: self.read(name) for name in MARTS}

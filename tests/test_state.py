@@ -86,9 +86,16 @@ def test_incremental_staging_appends_and_follows_columns(spark, tmp_path):
     warehouse.tables.append(wh.RAW, raw([("n", D(2023, 3, 7))]).withColumn("territory", F.lit("west")))
     warehouse.stage_incremental(when)
     assert {r["id"]: r["territory"] for r in staged().collect()} == {"a": None, "b": None, "m": None, "n": "west"}
-    warehouse.tables.write(wh.RAW, raw([("o", D(2023, 3, 8))]).drop("distributor"))
+    # A load without distributor and territory, and with theaters as numbers.
+    warehouse.tables.append(wh.RAW, raw([("o", D(2023, 3, 8))]).drop("distributor")
+                            .withColumn("theaters", F.lit(3)))
     warehouse.stage_incremental(when)
     assert staged().count() == 5 and not {"territory", "distributor"} & set(staged().columns)
+    assert {r["id"]: r["theaters"] for r in staged().collect()} == {"a": 1, "b": 1, "m": 1, "n": 1, "o": 3}
+    # Columns change although no row is new; what was dropped stays lost.
+    warehouse.tables.append(wh.RAW, raw([("late", D(2023, 3, 8))]))
+    warehouse.stage_incremental(when)
+    assert {r["distributor"] for r in staged().collect()} == {None} and staged().count() == 5
 
 
 def test_schema_sync_follows_batch(spark):

@@ -46,3 +46,37 @@ def test_adopt_references_data_in_place(spark, tmp_path):
     store.append("t", _rows(spark, [6]))
     assert sorted(r[0] for r in store.read("t").collect()) == [4, 5, 6]
     assert store.parts("t")[0] == source
+
+
+def test_columns_follow_the_last_append(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    store.append("t", spark.createDataFrame([(1, "7", "old")], "v int, n string, gone string"))
+    store.append("t", spark.createDataFrame([(2, 8, True)], "v int, n bigint, added boolean"))
+    assert store.read("t").dtypes == [("v", "int"), ("n", "bigint"), ("added", "boolean")]
+    assert sorted(map(tuple, store.read("t").collect())) == [(1, 7, None), (2, 8, True)]
+    # A column that comes back has new values only, even if the load is empty.
+    store.append("t", spark.createDataFrame([], "v int, n string, gone string"))
+    assert sorted(map(tuple, store.read("t").collect())) == [(1, "7", None), (2, "8", None)]
+    only = spark.createDataFrame([], "gone string, v int").schema
+    assert store.read("t", only).columns == ["gone", "v"]
+
+
+def test_replacing_some_subfolders(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+
+    def rows(*pairs):
+        return spark.createDataFrame(pairs, "v int, month string")
+
+    def found():
+        return sorted(map(tuple, store.read("t").collect()))
+
+    first = store.write("t", rows((1, "a"), (2, "b"), (3, "c"), (4, "d")), split_by="month")
+    assert store.replace_split("t", rows((20, "b"), (21, "b"), (50, "e"))) == ["month=b", "month=e"]
+    assert found() == [(1, "a"), (3, "c"), (4, "d"), (20, "b"), (21, "b"), (50, "e")]
+    assert store.replace_split("t", rows((22, "b"), (30, "c"))) == ["month=b", "month=c"]
+    assert found() == [(1, "a"), (4, "d"), (22, "b"), (30, "c"), (50, "e")]
+    assert store.replace_split("t", rows((0, "z")).limit(0)) == []
+    assert found() == [(1, "a"), (4, "d"), (22, "b"), (30, "c"), (50, "e")]
+    assert os.path.isdir(os.path.join(first, "month=b"))
+    plan = store.read("t").where("month = 'a'")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month" in plan
