@@ -13,6 +13,7 @@ from marquee.functions.calendar import fiscal_quarter, fiscal_year, iso_week
 from marquee.functions.parsing import ratio
 from marquee.operators.joins import broadcast_if_small
 from marquee.operators.ranking import top_k_per_group
+from marquee.operators.sequence import number_by_amount
 
 OPENING_LEADERS = 5
 
@@ -342,3 +343,21 @@ def talent_track_record(movies: DataFrame, lifetime: DataFrame) -> DataFrame:
                  F.avg(F.col("imdb_rating").cast("double")).alias("avg_rating"),
                  F.min("year").cast("int").alias("first_year"), F.max("year").cast("int").alias("last_year"),
                  best["imdb_id"].alias("best_film")))
+
+
+def weekly_film_chart(daily: DataFrame, movies: DataFrame) -> DataFrame:
+    """The chart of each week, Monday to Sunday: films by revenue, with their rank
+    the week before, weeks on the chart, best rank and revenue to date. Films
+    without revenue in a week aren't on its chart."""
+    weeks = (daily.where(F.col("imdb_id").isNotNull())
+             .groupBy("imdb_id", F.date_trunc("week", "revenue_date").cast("date").alias("week"))
+             .agg(_sum38("revenue").alias("revenue")))
+    by_week = Window.partitionBy("imdb_id").orderBy("week")  # bounded by the calendar
+    to_date = weeks.withColumn("revenue_to_date", F.sum("revenue").over(by_week).cast("decimal(38,2)"))
+    charted = to_date.where(F.col("revenue") > 0).withColumn("less", -F.col("revenue"))
+    ranked = number_by_amount(charted, "week", "less", ["imdb_id"], "rank").withColumn("rank", F.col("rank").cast("int"))
+    last_week = F.lag("week").over(by_week) == F.date_sub("week", 7)
+    return (ranked.select("*", F.when(last_week, F.lag("rank").over(by_week)).alias("previous_rank"),
+                          F.count("*").over(by_week).alias("weeks_on_chart"), F.min("rank").over(by_week).alias("best_rank"))
+            .join(broadcast_if_small(movies.select("imdb_id", "title")), "imdb_id")
+            .select("week", "rank", "imdb_id", "title", "revenue", "previous_rank", "weeks_on_chart", "best_rank", "revenue_to_date"))

@@ -74,3 +74,16 @@ def series_neighbors_window(df: DataFrame, series: str, order: list[str], value:
     return (df.withColumn(position, F.row_number().over(w).cast("long"))
             .withColumn(previous, F.lag(value).over(w))
             .withColumn(following, F.lead(value).over(w)))
+
+
+def magnitude(amount: Column) -> Column:
+    """Slices of amounts about 6% wide that never decrease as the amount grows."""
+    x = amount.cast("double")
+    return F.signum(x) * F.floor(16 * F.log1p(F.abs(x)))
+
+
+def number_by_amount(df: DataFrame, series: str, amount: str, then_by: list[str], position: str) -> DataFrame:
+    """Number each series by a non-NULL amount, smallest first, ties by ``then_by``.
+    A series of any length is spread over tasks by magnitude."""
+    return series_neighbors(df, series, [amount, *then_by], amount, [magnitude(F.col(amount))], position=position) \
+        .drop("previous", "following")

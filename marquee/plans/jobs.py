@@ -15,8 +15,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import (analytics, audit, dimensions, enrichment, facts, history, ingest, ledger,
-                               merge, quality, reports, staging)
+from marquee.operators import (analytics, audit, comparable, dimensions, enrichment, facts, history, ingest,
+                               ledger, merge, quality, reports, staging, suggestions, summaries)
 from marquee.operators.forecast import lifetime_revenue_forecast as forecast_lifetime
 from marquee.plans import warehouse as wh
 from marquee.sources import schemas
@@ -276,6 +276,28 @@ def talent_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.talent_track_record(i.movies, analytics.movie_lifetime_totals(i.daily_base))
 
 
+def weekly_film_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return analytics.weekly_film_chart(i.daily_base, i.movies)
+
+
+def comparable_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    return comparable.comparable_films(Inputs(spark, data_dir).daily_base)
+
+
+def film_match_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return suggestions.film_match_suggestions(analytics.unmatched_titles(i.staged, i.movies), i.movies)
+
+
+def period_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores a summary of each revenue day, then answers each month and the year
+    up to it from these."""
+    store = TableStore(spark, new_run_folder(spark, "period-summaries"))
+    store.write(wh.DAY_SUMMARIES, summaries.day_summaries(Inputs(spark, data_dir).daily_base))
+    return summaries.period_summaries(store.read(wh.DAY_SUMMARIES))
+
+
 def lifetime_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
     return forecast_lifetime(i.daily_base, i.movies)

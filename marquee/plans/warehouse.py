@@ -34,6 +34,7 @@ DIM_MOVIES = "dim_movies"
 FCT_DAILY = "fct_daily_revenues"
 FCT_WEEKLY = "fct_weekly_revenues"
 LEDGER = "film_revenue_ledger"
+DAY_SUMMARIES = "day_summaries"
 LATE_ROWS = "late_rows"
 RESTATED = "restated_rows"
 
