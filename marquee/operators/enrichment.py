@@ -125,28 +125,30 @@ def fetch_replies(due: DataFrame, lookup: Callable[[str], tuple[int | None, str
     task, so requests are at-least-once: write the result once and read it
     back before applying it.
 
-    A task that gets a quota or key error sends no further request; its other
-    titles get the same reply, which leaves them due.
+    Requests go out in rounds of ``concurrency``, in order of rank. After a round
+    with a quota or key error a task sends no further request; its other titles get
+    the same reply, which leaves them due. All replies of that round count, whichever
+    met the error first.
     """
     from concurrent.futures import ThreadPoolExecutor
 
     import pandas as pd
 
-    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        stops: list[tuple[int | None, str | None]] = []
-
-        def answer(title: str) -> tuple[int | None, str | None]:
-            if stops:
-                return stops[0]
-            status, body = lookup(title)
-            if status == 401 or (status == 200 and f'"{QUOTA_ERROR}"' in (body or "")):
-                stops.append((status, body))
-            return status, body
+    def stops(answer: tuple[int | None, str | None]) -> bool:
+        status, body = answer
+        return status == 401 or (status == 200 and f'"{QUOTA_ERROR}"' in (body or ""))
 
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        stop = None
         with ThreadPoolExecutor(max_workers=concurrency) as pool:
             for pdf in batches:
                 titles = pdf["clean_title"].tolist()
-                answers = list(pool.map(answer, titles))
+                answers = []
+                for start in range(0, len(titles), concurrency):
+                    asked = titles[start:start + concurrency]
+                    replies = [stop] * len(asked) if stop else list(pool.map(lookup, asked))
+                    stop = next(filter(stops, replies), None)
+                    answers += replies
                 yield pd.DataFrame({
                     "reply_id": pdf["rank"].astype("int64"),
                     "request_title": titles,

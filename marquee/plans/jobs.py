@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from marquee.operators import (analytics, audit, comparable, dimensions, enrichment, facts, history, ingest,
                                ledger, merge, quality, reports, staging, suggestions, summaries)
 from marquee.operators.forecast import lifetime_revenue_forecast as forecast_lifetime
+from marquee.operators.market_forecast import market_revenue_forecast as forecast_market
 from marquee.plans import warehouse as wh
 from marquee.sources import schemas
 from marquee.sources.tables import TableStore, new_run_folder, read_input
@@ -298,6 +299,10 @@ def period_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.period_summaries(store.read(wh.DAY_SUMMARIES))
 
 
+def market_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast_market(Inputs(spark, data_dir).staged)
+
+
 def lifetime_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
     return forecast_lifetime(i.daily_base, i.movies)

@@ -226,6 +226,21 @@ def test_no_request_after_a_quota_error(spark, tmp_path):
     assert open(asked).read() == "ab"
 
 
+def test_titles_before_the_quota_error_are_all_asked(spark):
+    """The quota error comes back at once, while earlier titles wait their turn."""
+    due = spark.range(1, 61).select(F.lpad(F.col("id").cast("string"), 2, "0").alias("clean_title"), F.col("id").alias("rank"))
+
+    def lookup(title):  # a stand-in for the metadata service, with a quota of 25 requests
+        if int(title) > 25:
+            return 401, None
+        time.sleep(0.05)
+        return 200, FOUND
+
+    replies = enrichment.fetch_replies(due, lookup, D(2024, 3, 15), partitions=2, concurrency=4)
+    got = {int(r["request_title"]): r["outcome"] for r in enrichment.classify_replies(replies).collect()}
+    assert got == {k: "stored" if k <= 25 else "stop" for k in range(1, 61)}
+
+
 def test_live_enrichment_keeps_replies_beside_a_quota_error(spark, tmp_path):
     day = D(2024, 3, 15)
     queue = spark.createDataFrame([(t, D(2024, 1, 10 - i), None, None) for i, t in enumerate(["a", "b", "c"])],
