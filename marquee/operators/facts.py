@@ -122,10 +122,13 @@ def fct_daily_revenues(matches: DataFrame, as_of: dt.datetime | None = DEFAULT_A
     names = dict(position="day_number", previous="_prev_revenue", following="_next_revenue")
     base = matches.withColumn("_series", series)
     if skew_safe:
-        # Slices: one day of a series, split further by the first two id
-        # characters, so even a series with most rows of a day is spread out.
-        seq = series_neighbors(base, "_series", order, "revenue",
-                               [F.col("revenue_date"), F.substring("id", 1, 2)], **names)
+        # A title's rows are sliced by month. Rows without a title, a single series
+        # that can hold most rows of a day, are sliced by day and the first two
+        # characters of the id.
+        untitled = F.col("_series") == "none"
+        seq = series_neighbors(base, "_series", order, "revenue", [
+            F.trunc("revenue_date", "month"), F.when(untitled, F.col("revenue_date")),
+            F.when(untitled, F.substring("id", 1, 2))], **names)
     else:
         seq = series_neighbors_window(base, "_series", order, "revenue", **names)
     rev, prev, nxt = F.col("revenue"), F.col("_prev_revenue"), F.col("_next_revenue")

@@ -373,23 +373,29 @@ def movie_weekly_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # -- quality -------------------------------------------------------------------------
-# The checks run over marts rebuilt and stored from the given tables, as they
-# would run after the daily refresh: each check then scans stored tables.
+# A single check computes the columns that it looks at, without storing marts; only
+# the not-null check needs the daily fact's place in each series. The whole report
+# scans stored marts, as after the daily refresh.
+
+def _row_marts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    i = Inputs(spark, data_dir)
+    return i.marts() | {wh.FCT_DAILY: i.daily_base}
+
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_unique_keys(_stored_marts(spark, data_dir, "check-unique-keys"))
+    return quality.check_unique_keys(_row_marts(spark, data_dir))
 
 
 def check_not_null_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_not_null_columns(_stored_marts(spark, data_dir, "check-not-null-columns"))
+    return quality.check_not_null_columns(Inputs(spark, data_dir).marts())
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_relationships(_stored_marts(spark, data_dir, "check-relationships"))
+    return quality.check_relationships(_row_marts(spark, data_dir))
 
 
 def check_positive_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_positive_values(_stored_marts(spark, data_dir, "check-positive-values"))
+    return quality.check_positive_values(_row_marts(spark, data_dir))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
