@@ -20,7 +20,7 @@ from marquee.llm.storage import stored
 from marquee.llm.text_arrays import chunks
 
 BLOCK_BYTES = 8 << 20
-KEY_BYTES = 6  # within a range of keys, which tells a key's first bits
+KEY_BITS = 48  # within a range of keys, which tells a key's first bits
 Keys = Callable[[dict], list[tuple[np.ndarray, np.ndarray]]]
 
 
@@ -77,44 +77,54 @@ def range_cuts(keys: np.ndarray, n_buckets: int) -> np.ndarray:
     return np.append(np.searchsorted(keys, edges), len(keys))
 
 
-def shortened(keys: np.ndarray) -> bytes:
-    return keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES].tobytes()
+def squeezed(values: np.ndarray) -> bytes:
+    """Pack 64-bit integers that are mostly small: first all their lowest bytes, then
+    all second ones and so on, since a row of equal bytes takes next to no room."""
+    octets = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T)
+    return len(values).to_bytes(8, "little") + pa.compress(octets.tobytes(), "zstd", asbytes=True)
 
 
-def restored(data: bytes) -> np.ndarray:
-    short = np.frombuffer(data, np.uint8).reshape(-1, KEY_BYTES)
-    return np.ascontiguousarray(np.pad(short, ((0, 0), (0, 8 - KEY_BYTES)))).view("<u8").ravel()
+def unsqueezed(data: bytes) -> np.ndarray:
+    size = int.from_bytes(data[:8], "little")
+    octets = np.frombuffer(pa.decompress(data[8:], 8 * size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(octets.reshape(8, size).T).view("<u8").ravel()
 
 
 def shared_totals(blocks: DataFrame, keys_of: Keys, n_buckets: int) -> DataFrame:
     """Add up counts by key over all blocks. ``keys_of`` gives a block's kinds of
     keys in turn, each as sorted distinct keys and their counts.
 
-    One row for each kind, bucket and block has ``totals``, int64 in the order of
-    the block's keys there. A bucket's first row also has n_distinct, the keys
-    with a total above 0, and n_seen, the sum of its totals."""
+    One row for each kind, bucket and block that has keys there holds ``totals``, in
+    the order of these keys. A bucket's first row also has n_distinct, the keys
+    with a total above 0, and n_seen, the sum of its totals.
+
+    Keys go out sorted, as distances from one to the next, without the last bits that
+    it doesn't take to tell them apart."""
+    spare = np.uint64(max(0, 64 - KEY_BITS - n_buckets.bit_length()))
+
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 for kind, (keys, counts) in enumerate(keys_of(row)):
                     cuts = range_cuts(keys, n_buckets)
-                    slices = [slice(a, b) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+                    filled = np.flatnonzero(np.diff(cuts))
+                    slices = [slice(cuts[k], cuts[k + 1]) for k in filled]
                     yield pa.record_batch({
-                        "kind": pa.array([kind] * n_buckets, pa.int32()), "bucket": pa.array(range(n_buckets), pa.int32()),
-                        "block": pa.array([row["block"]] * n_buckets, pa.int64()),
-                        "keys": pa.array([shortened(keys[s]) for s in slices], pa.binary()),
-                        "counts": pa.array([counts[s].astype(np.int32).tobytes() for s in slices], pa.binary())})
+                        "kind": pa.array([kind] * len(filled), pa.int32()), "bucket": pa.array(filled, pa.int32()),
+                        "block": pa.array([row["block"]] * len(filled), pa.int64()),
+                        "keys": pa.array([squeezed(np.diff(keys[s] >> spare, prepend=np.uint64(0))) for s in slices], pa.binary()),
+                        "counts": pa.array([squeezed(counts[s]) for s in slices], pa.binary())})
 
     def add_up(group: pd.DataFrame) -> pd.DataFrame:
-        keys = np.concatenate([restored(x) for x in group["keys"]])
-        counts = np.concatenate([np.frombuffer(x, np.int32) for x in group["counts"]])
+        sent_keys = [np.cumsum(unsqueezed(x), dtype=np.uint64) for x in group["keys"]]
+        keys, counts = np.concatenate(sent_keys), np.concatenate([unsqueezed(x) for x in group["counts"]])
         distinct, place = np.unique(keys, return_inverse=True)
         totals = np.bincount(place, weights=counts, minlength=len(distinct)).astype(np.int64)
-        cuts = np.cumsum([len(x) // KEY_BYTES for x in group["keys"]])[:-1]
+        cuts = np.cumsum([len(x) for x in sent_keys])[:-1]
         first = np.arange(len(group)) == 0
         return pd.DataFrame({
             "kind": group["kind"], "bucket": group["bucket"], "block": group["block"],
-            "totals": [x.tobytes() for x in np.split(totals[place], cuts)],
+            "totals": [squeezed(x) for x in np.split(totals[place], cuts)],
             "n_distinct": np.where(first, np.count_nonzero(totals), 0), "n_seen": np.where(first, totals.sum(), 0)})
 
     sent = blocks.mapInArrow(send, "kind int, bucket int, block long, keys binary, counts binary")
@@ -126,4 +136,4 @@ def shared_totals(blocks: DataFrame, keys_of: Keys, n_buckets: int) -> DataFrame
 def totals_of(parts: pd.DataFrame, kind: int = 0) -> np.ndarray:
     """A block's totals for one kind, in the order of its sorted keys."""
     own = parts[parts["kind"] == kind].sort_values("bucket")
-    return np.frombuffer(b"".join(own["totals"]), np.int64)
+    return np.concatenate([np.zeros(0, np.int64), *(unsqueezed(x).astype(np.int64) for x in own["totals"])])
