@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from marquee.llm.text_arrays import Words, chunks, mix, text_bytes
 
 TRAINING_DOCS = 6000  # bound of the sample of labelled documents to learn from
-TRAINING_LINES = 400  # longer documents are left out of that sample
+TRAINING_LINES = 400_000  # of all documents in that sample together
+CHAIN_LINES = 400  # a longer document is learned from in several chains
 STEPS = 300
 THRESHOLD = 0.3
 
@@ -114,11 +116,13 @@ class LineModel:
 
 def fit(features: np.ndarray, first: np.ndarray, labels: np.ndarray) -> LineModel:
     """Maximise the likelihood of the line labels by Adam. Lines carry their
-    document's label. Documents, not lines, weigh the same."""
+    document's label. Documents, not lines, weigh the same. All lines count; those of
+    long documents form chains of ``CHAIN_LINES``, which are passed side by side."""
     mean, scale = features.mean(axis=0), features.std(axis=0) + 1e-3
     x = np.column_stack([(features - mean) / scale, np.ones(len(features))]).astype(np.float64)
     counts = np.diff(first)
     truth, weight = np.repeat(labels, counts), np.repeat(1 / counts, counts) / len(counts)
+    first = np.append(np.concatenate([np.arange(a, b, CHAIN_LINES) for a, b in zip(first[:-1], first[1:], strict=True)]), first[-1])
     joined = np.ones(len(x), bool)
     joined[first[:-1]] = False
     at = np.flatnonzero(joined)
@@ -136,12 +140,35 @@ def fit(features: np.ndarray, first: np.ndarray, labels: np.ndarray) -> LineMode
     return LineModel(mean, scale, theta[:-1], float(theta[-1]))
 
 
-def learn(docs: DataFrame, labels: DataFrame) -> LineModel | None:
-    """Fit the model on at most ``TRAINING_DOCS`` labelled documents of at most
-    ``TRAINING_LINES`` lines, chosen by a hash of doc_id. ``labels`` has doc_id
-    and quality (0 or 1); null ones don't count. None without any."""
-    sample = (labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "quality")
+def training_sample(docs: DataFrame, labels: DataFrame) -> list[tuple[int, int]]:
+    """Ids and labels of the documents to learn from: at most ``TRAINING_DOCS`` by a
+    hash of doc_id, good and bad ones in turn, until they have ``TRAINING_LINES``
+    lines together. A document is taken whole, and there is one of each label at
+    least, however long it is."""
+    sample = (labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", F.col("quality").cast("int").alias("quality"))
               .orderBy(F.xxhash64("doc_id")).limit(TRAINING_DOCS))
+    n_lines = F.coalesce(F.regexp_count("text", F.lit("\n")), F.lit(0)) + 1
+    sizes = (docs.select("doc_id", n_lines.alias("n")).join(F.broadcast(sample), "doc_id")
+             .groupBy("doc_id", "quality").agg(F.sum("n").alias("n")).orderBy(F.xxhash64("doc_id"), "quality").collect())
+    seen, turns = Counter(), []
+    for row in sizes:
+        turns.append((seen[row["quality"]], row["quality"], row["doc_id"], row["n"]))
+        seen[row["quality"]] += 1
+    chosen, total = [], 0
+    for turn, quality, doc_id, n in sorted(turns, key=lambda t: t[:2]):
+        if turn == 0 or total + n <= TRAINING_LINES:
+            chosen.append((doc_id, quality))
+            total += n
+    return chosen
+
+
+def learn(docs: DataFrame, labels: DataFrame) -> LineModel | None:
+    """Fit the model on a bounded sample of whole labelled documents. ``labels`` has
+    doc_id and quality (0 or 1); null ones don't count. None without any."""
+    chosen = training_sample(docs, labels)
+    if not chosen:
+        return None
+    sample = docs.sparkSession.createDataFrame(chosen, "doc_id long, quality int")
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
@@ -150,11 +177,7 @@ def learn(docs: DataFrame, labels: DataFrame) -> LineModel | None:
             yield pa.record_batch({"quality": batch.column("quality"), "features": pa.array(rows, pa.binary())})
 
     found = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-             .where(F.coalesce(F.regexp_count("text", F.lit("\n")), F.lit(0)) < TRAINING_LINES)
-             .select("doc_id", F.col("quality").cast("int").alias("quality"), "text")
-             .mapInArrow(describe, "quality int, features binary").toArrow())
-    if not found.num_rows:
-        return None
+             .select("doc_id", "quality", "text").mapInArrow(describe, "quality int, features binary").toArrow())
     width = line_features(pa.array([""]))[0].shape[1]
     stacks = [np.frombuffer(x, np.float32).reshape(-1, width) for x in found.column("features").to_pylist()]
     first = np.concatenate([[0], np.cumsum([len(s) for s in stacks])])

@@ -202,6 +202,21 @@ def test_quality_on_held_out_documents(spark, empty, sf001):
     assert quality_crf.held_out_quality(empty, labels).count() == 0
 
 
+def test_quality_learned_from_long_documents_only(spark, monkeypatch):
+    """Made-up documents of 450 to 900 lines: prose, or marks and digits."""
+    random = np.random.default_rng(9)
+    words = {1: ["the", "river", "was", "calm,", "and", "they", "sailed", "home."], 0: ["$$$", "1234", "#!", "BUY", "NOW", "%%", "99", "||"]}
+    rows = [(k, "\n".join(" ".join(random.choice(words[k % 2], 8)) for _ in range(int(random.integers(450, 900))))) for k in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(20)], "doc_id long, quality int")
+    for most in (quality_crf.TRAINING_LINES, 3000, 10):
+        monkeypatch.setattr(quality_crf, "TRAINING_LINES", most)
+        sample = quality_crf.training_sample(docs, labels)
+        assert {label for _, label in sample} == {0, 1} and len(sample) == {3000: len(sample), 10: 2}.get(most, 20)
+        scored = quality_crf.score_quality(docs, quality_crf.learn(docs, labels)).collect()
+        assert all((r["score"] >= 0.3) == r["doc_id"] % 2 for r in scored)
+
+
 def test_quality_of_odd_texts(docs, spark):
     labels = spark.createDataFrame([(k * 3, k % 2) for k in range(20)] + [(None, 1), (3, None)], "doc_id long, quality int")
     scores = [r["score"] for r in quality_crf.score_quality(docs, quality_crf.learn(docs, labels)).collect()]
