@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.links import bucket_links, common_count, node_groups
+from marquee.llm.links import bucket_links, common_count, node_groups, possible_partners
 from marquee.llm.storage import stored
 from marquee.llm.text_arrays import Words, chunks, mix
 from marquee.llm.url_filter import in_list, possible_hits
@@ -24,6 +24,8 @@ DEPTH = 4
 BRANCHES = 1 / THRESHOLD
 # The same where a large bucket is split: so many that splits hardly lose a pair.
 SPLIT_BRANCHES = 4.0
+# So many smallest hashes of a set tell whether a pair is worth comparing in full.
+SAMPLE = 48
 
 
 def runs_needed(recall: float = TARGET_RECALL) -> int:
@@ -57,12 +59,24 @@ def chosen(tokens: np.ndarray, size: np.ndarray, path: int | np.ndarray,
     return at, mix(keys[at], 1).view(np.int64)
 
 
-def similar(a: list[bytes], b: list[bytes]) -> np.ndarray:
+def overlap(a: list[bytes], b: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How many hashes each pair of sets shares, and the sizes of both sides."""
     left = [np.frombuffer(x, np.uint32) for x in a]
     right = left if a is b else [np.frombuffer(x, np.uint32) for x in b]
     sizes = [np.array([len(x) for x in side], float) for side in (left, right)]
-    common = common_count(left, right).astype(float)
-    return common / np.maximum(sizes[0][:, None] + sizes[1] - common, 1) >= THRESHOLD
+    return common_count(left, right).astype(float), sizes[0][:, None], sizes[1]
+
+
+def similar(a: list[bytes], b: list[bytes]) -> np.ndarray:
+    common, left, right = overlap(a, b)
+    return common / np.maximum(left + right - common, 1) >= THRESHOLD
+
+
+def maybe_similar(a: list[bytes], b: list[bytes]) -> np.ndarray:
+    """Whether samples share half their hashes. Those of a pair at the threshold
+    share four fifths on average, and less than half once in 100,000 pairs."""
+    common, left, right = overlap(a, b)
+    return common >= np.minimum(left, right) / 2
 
 
 def shingled(docs: DataFrame) -> DataFrame:
@@ -135,6 +149,11 @@ def small_buckets(members: DataFrame, sets: DataFrame) -> DataFrame:
     return done.unionByName(members.where(F.col("rows") > SMALL_BUCKET)).select("key", "node")
 
 
+def wanted(sets: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``sets`` (node, payload) of the given ``nodes`` (node, copies); hardly any other moves."""
+    return possible_hits(sets, nodes, "node", "_wanted").where("_wanted").join(nodes, "node").select("node", "copies", "payload")
+
+
 def link_texts(docs: DataFrame) -> DataFrame:
     """Near-duplicate groups of ``docs`` (doc_id, text): per row n_links, the
     other texts with a similarity of ``THRESHOLD`` or more, class_id, the
@@ -154,10 +173,12 @@ def link_texts(docs: DataFrame) -> DataFrame:
     members = nodes.select(F.explode(F.array_distinct("keys")).alias("key"), "node")
     first = stored(shared_keys(members), "paths")
     partnered = stored(nodes.join(first.select("node").distinct(), "node").select("node", "copies"), "partnered")
-    # Only the sets of texts that may have a partner move.
-    sets = (possible_hits(texts.select(F.col("row").alias("node"), "payload"), partnered, "node", "_wanted")
-            .where("_wanted").join(partnered, "node").select("node", "copies", "payload"))
-    found = bucket_links(small_buckets(first, sets), sets, similar)
+    sets = texts.select(F.col("row").alias("node"), "payload")
+    buckets = small_buckets(first, wanted(sets, partnered))
+    samples = sets.select("node", F.substring("payload", 1, 4 * SAMPLE).alias("payload"))
+    buckets = possible_partners(buckets, wanted(samples, partnered), maybe_similar)
+    alike = stored(partnered.join(buckets.select("node").distinct(), "node"), "alike")
+    found = bucket_links(buckets, wanted(sets, alike), similar)
     groups = nodes.select("node", "digest").join(node_groups(nodes, found), "node")
     return (texts.select("doc_id", "digest").join(groups, "digest")
             .select("doc_id", "n_links", F.col("component_id").alias("class_id"), "digest")

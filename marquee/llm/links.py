@@ -57,24 +57,29 @@ def common_count(a: list[np.ndarray], b: list[np.ndarray], columns: int = 4096)
     return out
 
 
-def compare(key: int, a: list[dict], b: list[dict] | None, similar: Similar) -> list[tuple[int, int, int]]:
-    """Links within ``a``, or between ``a`` and ``b``: for each linked row its
-    node, the copies it is linked to, and the smallest node it is joined with.
+def linked_pairs(key: int, a: list[dict], b: list[dict] | None, similar: Similar) -> tuple[list[dict], np.ndarray, np.ndarray]:
+    """Links within ``a``, or between ``a`` and ``b``: all rows, and the places of the
+    two rows of each link, once from either side.
 
     Rows can meet in several buckets; the smallest key they share counts."""
-    rows, other = a, b if b is not None else a
-    payloads = [r["payload"] for r in rows]
-    linked = similar(payloads, payloads if b is None else [r["payload"] for r in other])
+    payloads = [r["payload"] for r in a]
+    linked = similar(payloads, payloads if b is None else [r["payload"] for r in b])
     if b is None:
         np.fill_diagonal(linked, False)
     if linked.any():
-        lower = [np.array([k for k in r["keys"] if k < key], np.int64) for r in rows]
+        lower = [np.array([k for k in r["keys"] if k < key], np.int64) for r in a]
         beside = lower if b is None else [np.array([k for k in r["keys"] if k < key], np.int64) for r in b]
         linked &= common_count(lower, beside) == 0
     i, j = np.nonzero(linked)
-    if b is not None:
-        i, j = np.concatenate([i, j + len(a)]), np.concatenate([j + len(a), i])
-        rows = a + b
+    if b is None:
+        return a, i, j
+    return a + b, np.concatenate([i, j + len(a)]), np.concatenate([j + len(a), i])
+
+
+def compare(key: int, a: list[dict], b: list[dict] | None, similar: Similar) -> list[tuple[int, int, int]]:
+    """For each row that is linked within ``a``, or between ``a`` and ``b``: its node,
+    the copies it is linked to, and the smallest node it is joined with."""
+    rows, i, j = linked_pairs(key, a, b, similar)
     node, copies = np.array([r["node"] for r in rows]), np.array([r["copies"] for r in rows])
     links = np.bincount(i, weights=copies[j], minlength=len(rows)).astype(np.int64)
     root, before = node.copy(), None
@@ -84,9 +89,10 @@ def compare(key: int, a: list[dict], b: list[dict] | None, similar: Similar) ->
     return [(n, c, r) for n, c, r in zip(node.tolist(), links.tolist(), root.tolist(), strict=True) if c]
 
 
-def bucket_links(members: DataFrame, nodes: DataFrame, similar: Similar) -> DataFrame:
-    """Links among ``nodes`` (node, copies, payload) that share a bucket in
-    ``members`` (key, node): node, links (copies it is linked to), root.
+def in_buckets(members: DataFrame, nodes: DataFrame, columns: list[str],
+               found_in: Callable[[int, list[dict], list[dict] | None], list[tuple]]) -> DataFrame:
+    """Rows of ``columns`` (longs) that ``found_in`` gives for the ``nodes`` (node,
+    copies, payload) of each bucket in ``members`` (key, node).
 
     A bucket over ``BLOCK_ROWS`` rows is cut into blocks by a hash of the node,
     and each pair of blocks is compared on its own."""
@@ -103,17 +109,33 @@ def bucket_links(members: DataFrame, nodes: DataFrame, similar: Similar) -> Data
              .agg(F.collect_list("a").alias("sides"))
              .where("low = high OR size(sides) = 2").select("key", "sides"))  # a block can be empty
 
-    def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
                 row = batch.slice(k, 1).to_pylist()[0]
-                found = compare(row["key"], row["sides"][0], row["sides"][1] if len(row["sides"]) > 1 else None, similar)
+                found = found_in(row["key"], row["sides"][0], row["sides"][1] if len(row["sides"]) > 1 else None)
                 if found:
-                    yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*found, strict=True)],
-                                          names=["node", "links", "root"])
+                    yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*found, strict=True)], names=columns)
+
+    return whole.unionAll(pairs).mapInArrow(search, ", ".join(f"{c} long" for c in columns))
+
+
+def bucket_links(members: DataFrame, nodes: DataFrame, similar: Similar) -> DataFrame:
+    """Links among ``nodes`` (node, copies, payload) that share a bucket in
+    ``members`` (key, node): node, links (copies it is linked to), root."""
+    return stored(in_buckets(members, nodes, ["node", "links", "root"],
+                             lambda key, a, b: compare(key, a, b, similar)), "links")
+
+
+def possible_partners(members: DataFrame, nodes: DataFrame, similar: Similar) -> DataFrame:
+    """The ``members`` (key, node) that may have a link in their bucket, judged by a
+    small sample of each node as ``payload``. Two nodes that may be linked both stay
+    in the bucket with the smallest key that they share."""
+    def found_in(key: int, a: list[dict], b: list[dict] | None) -> list[tuple[int, int]]:
+        rows, i, _ = linked_pairs(key, a, b, similar)
+        return [(key, rows[k]["node"]) for k in np.unique(i)]
 
-    found = whole.unionAll(pairs).mapInArrow(link, "node long, links long, root long")
-    return stored(found, "links")
+    return stored(in_buckets(members, nodes, ["key", "node"], found_in).distinct(), "partners")
 
 
 def components(edges: DataFrame) -> DataFrame:
