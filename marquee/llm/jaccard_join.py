@@ -119,7 +119,7 @@ def follow(members: DataFrame, sets: DataFrame) -> DataFrame:
                                        "whole": pa.array(whole, pa.int64())})
 
     paths = members.groupBy("node").agg(F.collect_list("key").alias("paths"))
-    split = possible_hits(sets.select("node", "payload"), members.select("node").distinct(), "node", "_split")
+    split = possible_hits(sets, members.select("node").distinct(), "node", "_split")
     return (split.where("_split").join(paths, "node").select("node", "paths", "payload")
             .mapInArrow(choose, "key long, node long, whole long"))
 
@@ -174,7 +174,7 @@ def link_texts(docs: DataFrame) -> DataFrame:
     first = stored(shared_keys(members), "paths")
     partnered = stored(nodes.join(first.select("node").distinct(), "node").select("node", "copies"), "partnered")
     sets = texts.select(F.col("row").alias("node"), "payload")
-    buckets = small_buckets(first, wanted(sets, partnered))
+    buckets = small_buckets(first, sets)
     samples = sets.select("node", F.substring("payload", 1, 4 * SAMPLE).alias("payload"))
     buckets = possible_partners(buckets, wanted(samples, partnered), maybe_similar)
     alike = stored(partnered.join(buckets.select("node").distinct(), "node"), "alike")
