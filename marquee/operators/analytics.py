@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from marquee.functions.calendar import fiscal_quarter, fiscal_year, iso_week
 from marquee.functions.parsing import ratio
+from marquee.operators.dimensions import FOUR_DIGIT_YEAR
 from marquee.operators.joins import broadcast_if_small
 from marquee.operators.ranking import top_k_per_group
 from marquee.operators.sequence import number_by_amount
 
 OPENING_LEADERS = 5
+FILM_ATTRIBUTES = "imdbID string, Year string, imdbRating string, Genre string, Language string, Country string, Rated string"
 
 # Theta sketch size (log2 of nominal entries): exact up to 2^14 distinct
 # values per group, relative standard error about 0.8% beyond.
@@ -345,6 +347,30 @@ def talent_track_record(movies: DataFrame, lifetime: DataFrame) -> DataFrame:
                  best["imdb_id"].alias("best_film")))
 
 
+def film_attribute_performance(store: DataFrame, lifetime: DataFrame) -> DataFrame:
+    """Films, revenue, share of the year's film revenue and mean rating for each
+    genre, language, country and age rating of a film year. A film counts in full for
+    each of its values, and once for a value that it repeats."""
+    def named(attribute: str, values):
+        trimmed = F.array_distinct(F.transform(values, lambda v: F.trim(v)))
+        kept = F.filter(trimmed, lambda v: ~v.isin("", "N/A"))
+        return F.coalesce(F.transform(kept, lambda v: F.struct(F.lit(attribute).alias("attribute"), v.alias("value"))), F.array())
+
+    values = F.concat(named("genre", F.split("m.Genre", ",")), named("language", F.split("m.Language", ",")),
+                      named("country", F.split("m.Country", ",")), named("rated", F.array("m.Rated")))
+    films = (store.select(F.from_json("data", FILM_ATTRIBUTES).alias("m")).where(F.col("m.Year").rlike(FOUR_DIGIT_YEAR))
+             .select(F.col("m.imdbID").alias("imdb_id"), F.col("m.Year").try_cast("int").alias("year"),
+                     F.col("m.imdbRating").try_cast("decimal(3,1)").cast("double").alias("rating"), values.alias("values"))
+             .join(lifetime.select("imdb_id", "total_revenue"), "imdb_id", "left"))
+    years = films.groupBy("year").agg(F.sum("total_revenue").alias("year_revenue"))
+    return (films.select("year", "rating", "total_revenue", F.explode("values").alias("v"))
+            .groupBy("v.attribute", "v.value", "year")
+            .agg(F.count("*").alias("films"), _sum38("total_revenue").alias("total_revenue"), F.avg("rating").alias("avg_rating"))
+            .join(years, "year")
+            .select("attribute", "value", "year", "films", "total_revenue",
+                    ratio(F.col("total_revenue"), F.col("year_revenue")).alias("share"), "avg_rating"))
+
+
 def weekly_film_chart(daily: DataFrame, movies: DataFrame) -> DataFrame:
     """The chart of each week, Monday to Sunday: films by revenue, with their rank
     the week before, weeks on the chart, best rank and revenue to date. Films

@@ -19,13 +19,17 @@ def title_letters(clean_title: Column) -> Column:
     return F.nullif(F.regexp_replace(clean_title, r"[^\p{L}\p{N}]", ""), F.lit(""))
 
 
-def latest_versions(staged: DataFrame) -> DataFrame:
-    """One row for each record, which an id and a date make up: that of the
-    latest load, then the larger revenue, then the smaller title; NULL comes last.
-    Each row without an id is a record of its own."""
+def version_order() -> list[Column]:
+    """What staged versions of one record are sorted by, the one that counts first:
+    latest load, then larger revenue, then smaller title; NULL comes last."""
     loaded, revenue, title = F.unix_micros("ingestion_timestamp"), F.col("revenue"), F.col("original_title")
-    first = F.min(F.struct(loaded.isNull(), -loaded, revenue.isNull(), -revenue, title.isNull(), title,
-                           F.struct("clean_title", "revenue").alias("version")))
+    return [loaded.isNull(), -loaded, revenue.isNull(), -revenue, title.isNull(), title]
+
+
+def latest_versions(staged: DataFrame) -> DataFrame:
+    """One row for each record, which an id and a date make up: the first by
+    ``version_order``. Each row without an id is a record of its own."""
+    first = F.min(F.struct(*version_order(), F.struct("clean_title", "revenue").alias("version")))
     versions = staged.where(F.col("id").isNotNull()).groupBy("id", "date").agg(first["version"].alias("version"))
     return versions.select("date", "version.*").unionByName(
         staged.where(F.col("id").isNull()).select("date", "clean_title", "revenue"))

@@ -15,11 +15,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import (analytics, audit, comparable, dimensions, enrichment, facts, history, ingest,
+from marquee.operators import (analytics, audit, bridge, comparable, dimensions, enrichment, facts, history, ingest,
                                ledger, merge, quality, reports, staging, suggestions, summaries)
 from marquee.operators.forecast import lifetime_revenue_forecast as forecast_lifetime
 from marquee.operators.market_forecast import market_revenue_forecast as forecast_market
 from marquee.plans import warehouse as wh
+from marquee.plans.dashboard import Dashboard
 from marquee.sources import schemas
 from marquee.sources.tables import TableStore, new_run_folder, read_input
 
@@ -277,6 +278,11 @@ def talent_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.talent_track_record(i.movies, analytics.movie_lifetime_totals(i.daily_base))
 
 
+def film_attribute_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return analytics.film_attribute_performance(i.table("metadata_store"), analytics.movie_lifetime_totals(i.daily_base))
+
+
 def weekly_film_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
     return analytics.weekly_film_chart(i.daily_base, i.movies)
@@ -468,6 +474,19 @@ def late_data_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.load_late(Inputs(spark, data_dir).table("revenue_feed"), LOAD_TIME, AUDIT_TIME)
 
 
+def corrections_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads the feed's corrections of known records into a warehouse whose marts
+    are built; returns how each corrected record changed."""
+    warehouse = _staged_warehouse(spark, data_dir, "corrections")
+    warehouse.rebuild_marts(AUDIT_TIME)
+    return warehouse.load_corrections(Inputs(spark, data_dir).table("revenue_feed"), LOAD_TIME, AUDIT_TIME)
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return bridge.revenue_bridge(i.table("revenue_feed"), i.table("revenue_landed"), i.staged, i.movies, i.watermark())
+
+
 # -- enrichment state ---------------------------------------------------------------
 
 def enrich_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -567,6 +586,25 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
                              LOAD_TIME, AUDIT_TIME)
 
 
+def refresh_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily refresh over a warehouse whose marts are built; returns the films
+    that it added, removed or changed."""
+    warehouse = _staged_warehouse(spark, data_dir, "refresh-changes")
+    warehouse.rebuild_marts(AUDIT_TIME)
+    i = Inputs(spark, data_dir)
+    return warehouse.refresh_with_report(i.table("revenue_feed"), i.table("lookup_replies"), ENRICHMENT_DAY,
+                                         load_time=LOAD_TIME, audit_time=AUDIT_TIME)
+
+
+def dashboard_session(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores the marts, loads newer feed rows into the raw layer, then answers
+    every choice of the dashboard from the stored marts."""
+    warehouse = _staged_warehouse(spark, data_dir, "dashboard-session")
+    warehouse.rebuild_marts(AUDIT_TIME)
+    warehouse.load_feed(Inputs(spark, data_dir).table("revenue_feed"), LOAD_TIME)
+    return Dashboard(warehouse).summary()
+
+
 # -- streams -------------------------------------------------------------------------
 
 def _feed_path(data_dir: str) -> str:

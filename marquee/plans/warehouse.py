@@ -15,7 +15,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import dimensions, enrichment, facts, ingest, ledger, merge, quality, reports, staging
+from marquee.operators import (changes, corrections, dimensions, enrichment, facts, ingest, ledger, merge, quality,
+                               reports, staging)
 from marquee.operators.joins import broadcast_if_small
 from marquee.sources import schemas
 from marquee.sources.tables import TableStore
@@ -37,6 +38,10 @@ LEDGER = "film_revenue_ledger"
 DAY_SUMMARIES = "day_summaries"
 LATE_ROWS = "late_rows"
 RESTATED = "restated_rows"
+CORRECTIONS = "corrections"
+CORRECTED = "corrected_records"
+CORRECTION_REPORT = "correction_report"
+CHANGE_REPORT = "refresh_changes"
 
 # The facts lie in subfolders by these columns.
 FACT_SPLITS = {FCT_DAILY: "revenue_month", FCT_WEEKLY: "year"}
@@ -197,6 +202,30 @@ class Warehouse:
             self.tables.append(RAW, late)
         return merge.month_changes(staged, self.read(STAGED), self.read(DIM_MOVIES))
 
+    def load_corrections(self, feed: DataFrame, load_time: dt.datetime = ingest.DEFAULT_LOAD_TIME,
+                         audit_time: dt.datetime = staging.DEFAULT_AS_OF) -> DataFrame:
+        """Load the feed's corrections of records that the raw layer has, and restate
+        staging and facts with them. The watermark stays.
+
+        One row replaces all staged rows of a corrected record. The raw layer gets the
+        corrections last, so a rerun after a failure finds them again. Returns each
+        corrected record with its revenue before and after."""
+        self.tables.write(CORRECTIONS, ingest.source_scan(corrections.feed_corrections(feed, self.read(RAW)), load_time))
+        loaded = self.tables.read(CORRECTIONS)
+        self.tables.write(CORRECTED, corrections.corrected_records(staging.staged_revenue(loaded, audit_time)))
+        corrected, staged = self.tables.read(CORRECTED), self.read(STAGED)
+        self.tables.write(CORRECTION_REPORT, corrections.correction_report(loaded, corrected, staged))
+        if not loaded.isEmpty():
+            records = broadcast_if_small(corrected.select(*corrections.RECORD))
+            titles = (staged.join(records, corrections.RECORD, "left_semi").select("clean_title")
+                      .union(corrected.select("clean_title")).distinct())
+            self.tables.write(STAGED, staged.join(records, corrections.RECORD, "left_anti")
+                              .select(*staged.columns).unionByName(corrected))
+            self.tables.write(DIM_DISTRIBUTORS, dimensions.dim_distributors(self.read(STAGED)))
+            self.restate(titles, audit_time)
+            self.tables.append(RAW, loaded)
+        return self.tables.read(CORRECTION_REPORT)
+
     def restate(self, titles: DataFrame, as_of: dt.datetime = staging.DEFAULT_AS_OF) -> None:
         """Bring both facts up to date where staged rows of ``titles``
         (clean_title) have changed. A row's position and its neighbours depend on its
@@ -218,9 +247,10 @@ class Warehouse:
         both = fresh.select(*compared, F.lit(1).alias("_side")).unionByName(
             merge.rows_of(current, keys).select(*compared, F.lit(-1).alias("_side")))
         differ = both.groupBy(*compared).agg(F.sum("_side").alias("_side")).where(F.col("_side") != 0)
-        changed = F.col(split_by).isin([row[0] for row in differ.select(split_by).distinct().collect()])
+        values = [row[0] for row in differ.select(split_by).distinct().collect()]
+        changed = F.col(split_by).isin(values)
         others = merge.rows_of(current.where(changed), keys, "left_anti")
-        self.tables.replace_split(fact, others.unionByName(fresh.where(changed)).hint("rebalance", split_by))
+        self.tables.replace_split(fact, others.unionByName(fresh.where(changed)).hint("rebalance", split_by), values)
 
     def marts(self) -> dict[str, DataFrame]:
         return {name: self.read(name) for name in MARTS}
@@ -286,3 +316,11 @@ class Warehouse:
         self.enrich(replies, day)
         self.rebuild_marts(audit_time)
         return self.row_counts(REFRESH_TABLES)
+
+    def refresh_with_report(self, feed: DataFrame, replies: DataFrame, day: dt.date, **options) -> DataFrame:
+        """Run ``refresh`` and write which films it changed, compared with the marts
+        stored before. These stay readable, as tables keep their earlier folders."""
+        before = self.read(DIM_MOVIES), self.read(FCT_DAILY)
+        self.refresh(feed, replies, day, **options)
+        self.tables.write(CHANGE_REPORT, changes.film_changes(*before, self.read(DIM_MOVIES), self.read(FCT_DAILY)))
+        return self.tables.read(CHANGE_REPORT)

@@ -239,13 +239,15 @@ class TableStore:
         self._publish(name, df.schema, [*kept, new])
         return new.path
 
-    def replace_split(self, name: str, df: DataFrame) -> list[str]:
-        """Replace those subfolders of a split table that ``df`` has rows for;
-        returns their names. All others stay as they are."""
+    def replace_split(self, name: str, df: DataFrame, values: list = ()) -> list[str]:
+        """Replace those subfolders of a split table that ``df`` has rows for, and
+        those of ``values``, which are empty from now on if it has none; returns their
+        names. All others stay as they are."""
         columns, parts = self._current(name)
         split_by = parts[0].split_by
         new = self._store(df.select(*columns.names), self._new_folder(name, "change"), split_by)
-        replaced = {n for n in self._names(new.path) if n.startswith(f"{split_by}=")}
+        filled = {n for n in self._names(new.path) if n.startswith(f"{split_by}=")}
+        replaced = filled | {f"{split_by}={value}" for value in values}
         kept = []
         for part in parts:
             inside = [os.path.basename(part.path)] if part.base != part.path else \
@@ -254,7 +256,7 @@ class TableStore:
                 kept.append(part)
             else:
                 kept += [Part(os.path.join(part.base, n), part.columns, split_by) for n in inside if n not in replaced]
-        self._publish(name, columns, [*kept, *([new] if replaced else [])])
+        self._publish(name, columns, [*kept, *([new] if filled else [])])
         return sorted(replaced)
 
 
