@@ -140,6 +140,31 @@ def test_mix_meets_its_targets(spark, empty):
     assert source_mix.mix_report(empty).count() == 0
 
 
+def test_mix_keeps_the_length_of_documents(spark):
+    """One source has short documents only, and a larger share in the mix than in the
+    corpus. The other one makes up for it with its long documents."""
+    random = np.random.default_rng(2)
+    rows = [(k, "w " * int(random.integers(1, 20) if k % 4 else random.integers(1, 2000)), "ab"[k % 4 == 0])
+            for k in range(8000)]
+    found = source_mix.mix_sources(spark.createDataFrame(rows, SCHEMA), weights=(1, 6)).toPandas()
+    log_length, words = np.log(found["size"]), found["size"] * found["copies"]
+    before, after = np.average(log_length, weights=found["size"]), np.average(log_length, weights=words)
+    flat = np.average(log_length, weights=found["size"] * found["target"] / found["source_size"])
+    assert abs(flat - before) > 0.05 and abs(after - before) < abs(flat - before) / 3
+    for _, group in found.assign(words=words).groupby("source"):
+        assert group["words"].sum() == pytest.approx(group["target"].iloc[0], rel=0.01)
+
+
+def test_mix_of_repeated_ids_and_texts_without_words(spark):
+    rows = [(k // 2, "w " * (k % 9 + 1), "ab"[k % 2]) for k in range(400)] + [(7, "w w w", "a")] * 5
+    rows += [(1000 + k, "  ", "a") for k in range(20)] + [(2000, None, "empty")]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    mixed, taken = source_mix.mix_sources(docs).toPandas(), source_mix.take_mix(docs).toPandas()
+    assert len(mixed) == len(rows)
+    assert (mixed["size"] * mixed["copies"]).sum() == taken["text"].fillna("").str.split().str.len().sum()
+    assert (taken["doc_id"] >= 1000).sum() == 21
+
+
 def test_mix_repeats_whole_documents(docs):
     copies = {r["doc_id"]: r["copies"] for r in source_mix.mix_sources(docs).collect()}
     taken = source_mix.take_mix(docs.withColumn("copies", F.lit("clash")))
