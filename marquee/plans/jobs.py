@@ -623,6 +623,19 @@ def stream_ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.stream_loaded_rows(warehouse)
 
 
+def stream_marts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams the feed into a warehouse whose marts are built; returns the weekly
+    fact as the stream leaves it."""
+    from marquee.streaming import feed as streams
+    warehouse = _staged_warehouse(spark, data_dir, "stream-marts")
+    warehouse.rebuild_marts(AUDIT_TIME)
+    checkpoint = new_run_folder(spark, "stream-marts-checkpoint")
+    streams.start_marts_refresh(warehouse, _feed_path(data_dir), checkpoint, as_of=AUDIT_TIME).awaitTermination()
+    return warehouse.read(wh.FCT_WEEKLY).select(
+        "imdb_id", "year", "week_of_year_iso", "week_number_since_release", "weekly_revenue", "weekly_theaters",
+        "revenue_change", "drop_percentage", "cumulative_revenue", "performance_category")
+
+
 def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     from marquee.streaming import feed as streams
     root = new_run_folder(spark, "stream-daily-totals")

@@ -37,6 +37,7 @@ FCT_WEEKLY = "fct_weekly_revenues"
 LEDGER = "film_revenue_ledger"
 DAY_SUMMARIES = "day_summaries"
 LATE_ROWS = "late_rows"
+STREAMED_ROWS = "streamed_rows"
 RESTATED = "restated_rows"
 CORRECTIONS = "corrections"
 CORRECTED = "corrected_records"
@@ -196,12 +197,17 @@ class Warehouse:
         n_late, code = late.agg(F.count("*"), F.bit_xor(F.xxhash64(*late.columns))).first()
         staged = staging.staged_revenue(late, audit_time)
         if n_late:
-            self.tables.append(STAGED, staged, label=f"late-{n_late}-{code & (1 << 64) - 1:x}")
-            self.tables.write(DIM_DISTRIBUTORS, dimensions.dim_distributors(self.read(STAGED)))
-            self.restate(staged.select("clean_title").distinct(), audit_time)
+            self.add_staged(staged, f"late-{n_late}-{code & (1 << 64) - 1:x}", audit_time)
             self.tables.append(RAW, late)
         return merge.month_changes(staged, self.read(STAGED), self.read(DIM_MOVIES))
 
+    def add_staged(self, staged: DataFrame, label: str, as_of: dt.datetime = staging.DEFAULT_AS_OF) -> None:
+        """Add staged rows and bring the marts up to date with them. Rows added under
+        the same ``label`` before are replaced, so a failed call can be repeated."""
+        self.tables.append(STAGED, staged, label=label)
+        self.tables.write(DIM_DISTRIBUTORS, dimensions.dim_distributors(self.read(STAGED)))
+        self.restate(staged.select("clean_title").distinct(), as_of)
+
     def load_corrections(self, feed: DataFrame, load_time: dt.datetime = ingest.DEFAULT_LOAD_TIME,
                          audit_time: dt.datetime = staging.DEFAULT_AS_OF) -> DataFrame:
         """Load the feed's corrections of records that the raw layer has, and restate

@@ -6,6 +6,8 @@
   its batch id; a batch replayed after a crash writes a new folder that
   replaces the earlier one in the table's manifest instead of adding it
   twice, and its anti join ignores folders with its own label.
+* ``start_marts_refresh`` also brings staging and facts up to date after each
+  batch, so reports needn't wait for the nightly refresh.
 * ``start_daily_totals`` keeps running per-day totals in the state store and
   rewrites the (calendar-bounded) result table after each micro-batch.
 * ``start_distinct_feed`` drops exact repeats with streaming deduplication and
@@ -28,11 +30,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marquee.functions.parsing import feed_date, money
 from marquee.operators import ingest
+from marquee.operators.staging import DEFAULT_AS_OF, staged_revenue
 from marquee.plans import warehouse as wh
 from marquee.sources import schemas
 from marquee.sources.tables import TableStore, labelled
 
 FEED_GLOB = "*.parquet"
+MARTS_BATCH = "marts-batch"  # begins the names of folders that ``start_marts_refresh`` adds
 
 
 def feed_stream(spark: SparkSession, feed_dir: str, glob: str = FEED_GLOB,
@@ -61,6 +65,15 @@ def _stream_watermark(warehouse: wh.Warehouse, checkpoint: str) -> dt.date:
     return day
 
 
+def move_log(warehouse: wh.Warehouse, loaded: DataFrame, source: str) -> None:
+    """Note the rows that a batch has ``loaded``; the watermark never moves back."""
+    n, newest = ingest.batch_summary(loaded)
+    if n:
+        log = warehouse.read(wh.LOG)
+        newest = max(newest, ingest.watermark_day(log, source))
+        warehouse.tables.write(wh.LOG, ingest.log_upsert(log, source, n, newest))
+
+
 def load_feed_batch(warehouse: wh.Warehouse, batch: DataFrame, batch_id: int, watermark: dt.date,
                     source: str = ingest.FEED_SOURCE) -> None:
     """Load one micro-batch of feed rows into the raw layer and move the log."""
@@ -86,13 +99,7 @@ def load_feed_batch(warehouse: wh.Warehouse, batch: DataFrame, batch_id: int, wa
     rows = rows.withColumn("ingestion_timestamp", F.current_timestamp()).sortWithinPartitions("date", "id")
     written_path = warehouse.tables.append(wh.RAW, rows, label=label)
     written = warehouse.spark.read.schema(schemas.RAW).parquet(written_path)
-    n, newest = ingest.batch_summary(written)
-    if n:
-        log = warehouse.read(wh.LOG)
-        previous = ingest.watermark_day(log, source)
-        if previous is not None and newest < previous:
-            newest = previous
-        warehouse.tables.write(wh.LOG, ingest.log_upsert(log, source, n, newest))
+    move_log(warehouse, written, source)
 
 
 def start_feed_ingest(warehouse: wh.Warehouse, feed_dir: str, checkpoint: str,
@@ -106,6 +113,43 @@ def start_feed_ingest(warehouse: wh.Warehouse, feed_dir: str, checkpoint: str,
     return _start(writer, available_now)
 
 
+def refresh_marts_batch(warehouse: wh.Warehouse, batch: DataFrame, batch_id: int, watermark: dt.date,
+                        as_of: dt.datetime = DEFAULT_AS_OF, source: str = ingest.FEED_SOURCE) -> None:
+    """Load one micro-batch into the raw layer and bring log, staging and facts up
+    to date. A batch without new rows changes nothing.
+
+    A row is new if the raw layer lacks its (id, date), apart from what this stream
+    has loaded itself. So repeated feed rows all load, as in one load of the whole
+    feed, however they are spread over files. Raw and staged rows lie in folders named
+    for the batch; a batch replayed after a crash replaces them."""
+    label = f"{MARTS_BATCH}-{batch_id:012d}"
+    others = [p for p in warehouse.tables.parts(wh.RAW) if not labelled(p, MARTS_BATCH)]
+    reader = warehouse.spark.read.schema(schemas.RAW)
+    known = reader.parquet(*others) if others else warehouse.spark.createDataFrame([], schemas.RAW)
+    warehouse.tables.write(wh.STREAMED_ROWS, ingest.new_feed_rows(batch, known, watermark, as_of=None))
+    rows = warehouse.tables.read(wh.STREAMED_ROWS)
+    if rows.isEmpty():
+        return
+    warehouse.tables.append(wh.RAW, rows.sortWithinPartitions("date", "id"), label=label)
+    move_log(warehouse, rows, source)
+    warehouse.add_staged(staged_revenue(rows, as_of), label, as_of)
+
+
+def start_marts_refresh(warehouse: wh.Warehouse, feed_dir: str, checkpoint: str,
+                        glob: str = FEED_GLOB, available_now: bool = True,
+                        max_files_per_trigger: int | None = None,
+                        as_of: dt.datetime = DEFAULT_AS_OF) -> StreamingQuery:
+    """Keep the marts of a warehouse current while feed files arrive in ``feed_dir``.
+
+    The marts must have been built once. Each batch computes anew only the titles it
+    has rows of, and writes only the months and years that change."""
+    watermark = _stream_watermark(warehouse, checkpoint)
+    stream = feed_stream(warehouse.spark, feed_dir, glob, max_files_per_trigger)
+    writer = (stream.writeStream.option("checkpointLocation", os.path.join(checkpoint, "marts"))
+              .foreachBatch(lambda df, bid: refresh_marts_batch(warehouse, df, bid, watermark, as_of)))
+    return _start(writer, available_now)
+
+
 def stream_loaded_rows(warehouse: wh.Warehouse) -> DataFrame:
     """Rows the feed stream has appended to the raw layer."""
     parts = [p for p in warehouse.tables.parts(wh.RAW) if os.path.basename(p).startswith("stream-batch-")]
