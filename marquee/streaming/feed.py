@@ -87,7 +87,8 @@ def load_feed_batch(warehouse: wh.Warehouse, batch: DataFrame, batch_id: int, wa
              .select("id", F.col("date_parsed").alias("date"), "r.*"))
     anonymous = parsed.where(F.col("id").isNull()).select(
         "id", F.col("date_parsed").alias("date"), "title", "revenue", "theaters", "distributor")
-    rows = keyed.unionByName(anonymous)
+    # Kept, as it is read twice: for the days it spans, and to be written.
+    rows = found = keyed.unionByName(anonymous).persist()
     parts = [p for p in warehouse.tables.parts(wh.RAW) if not labelled(p, label)]
     if parts:
         raw = warehouse.spark.read.schema(schemas.RAW).parquet(*parts)
@@ -98,6 +99,7 @@ def load_feed_batch(warehouse: wh.Warehouse, batch: DataFrame, batch_id: int, wa
             rows = ingest.anti_join_on_record(rows, seen)
     rows = rows.withColumn("ingestion_timestamp", F.current_timestamp()).sortWithinPartitions("date", "id")
     written_path = warehouse.tables.append(wh.RAW, rows, label=label)
+    found.unpersist()
     written = warehouse.spark.read.schema(schemas.RAW).parquet(written_path)
     move_log(warehouse, written, source)
 
