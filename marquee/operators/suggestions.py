@@ -12,6 +12,7 @@ MOST_EDITS = 3
 LETTERS_PER_EDIT = 5  # a title may differ in a fifth of its letters
 SUGGESTIONS = 5
 PART_TITLES = 1000  # of one part that one task compares
+TITLE_TASKS = 200  # that look for close films
 
 
 def edits_allowed(length: Column) -> Column:
@@ -33,6 +34,21 @@ def with_parts(lengths: DataFrame, length: str) -> DataFrame:
     return cut.withColumn("from", start).withColumn("size", stop - start)
 
 
+def asked_parts(titles: DataFrame) -> DataFrame:
+    """The pieces of each title that can equal a part of a close film title. A title has
+    a hundred or more, so titles are dealt over a fixed number of tasks first:
+    they alone are small enough to be put into one."""
+    length = F.length("title")
+    near = F.explode(F.sequence(F.greatest(length - MOST_EDITS, F.lit(1)), length + MOST_EDITS))
+    shifts = F.explode(F.sequence(-F.col("edits"), F.col("edits")))
+    dealt = titles.where(length > 0).repartition(TITLE_TASKS, "title")
+    return (with_parts(dealt.select("title", near.alias("length")), "length")
+            .withColumn("shift", shifts).withColumn("at", F.col("from") + F.col("shift"))
+            .where((F.col("at") >= 0) & (F.col("at") + F.col("size") <= length))
+            .select("title", "length", digits(F.col("title")).alias("digits"), "part",
+                    F.substring("title", F.col("at") + 1, F.col("size")).alias("text")).distinct())
+
+
 def close_titles(titles: DataFrame, films: DataFrame) -> DataFrame:
     """All pairs of a title and a film title (each given once, in column ``title``)
     that differ in few enough edits and have the same digits: title, film, distance.
@@ -47,15 +63,7 @@ def close_titles(titles: DataFrame, films: DataFrame) -> DataFrame:
     counts = film_parts.groupBy(*keys).count().where(F.col("count") > PART_TITLES)
     crowded = broadcast_if_small(counts.select(*keys, F.ceil(F.col("count") / PART_TITLES).cast("int").alias("shares")))
 
-    length = F.length("title")
-    near = F.explode(F.sequence(F.greatest(length - MOST_EDITS, F.lit(1)), length + MOST_EDITS))
-    shifts = F.explode(F.sequence(-F.col("edits"), F.col("edits")))
-    title_parts = (with_parts(titles.where(length > 0).select("title", near.alias("length")), "length")
-                   .withColumn("shift", shifts).withColumn("at", F.col("from") + F.col("shift"))
-                   .where((F.col("at") >= 0) & (F.col("at") + F.col("size") <= length))
-                   .select("title", "length", digits(F.col("title")).alias("digits"), "part",
-                           F.substring("title", F.col("at") + 1, F.col("size")).alias("text")).distinct())
-
+    title_parts = asked_parts(titles)
     shares = F.coalesce("shares", F.lit(1))
     dealt = film_parts.join(crowded, keys, "left").withColumn("share", F.pmod(F.xxhash64("film"), shares).cast("int"))
     asked = title_parts.join(crowded, keys, "left").withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))

@@ -164,3 +164,10 @@ def test_summaries_without_revenue(spark):
     assert {(r["span"], r["month"].month, r["row_count"], r["titles"], r["revenue"], r["median_revenue"]) for r in found} == {
         ("month", 1, 1, 0, None, None), ("month", 2, 1, 1, None, None),
         ("trailing_year", 1, 1, 0, None, None), ("trailing_year", 2, 2, 1, None, None)}
+
+
+def test_titles_are_compared_by_many_tasks(spark):
+    """Few titles fit into one task, their many parts may not."""
+    titles = spark.createDataFrame([(f"some long title {k}",) for k in range(500)], "title string").distinct()
+    tasks = suggestions.asked_parts(titles).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 100 and max(r["count"] for r in tasks) < sum(r["count"] for r in tasks) / 20
