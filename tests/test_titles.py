@@ -50,3 +50,15 @@ def test_null_title_gives_null(keys):
 def test_metadata_key_ignores_case(spark):
     df = spark.createDataFrame([("Moth-Man: Dawn",), ("MOTH-MAN: DAWN",)], "t string")
     assert {r[0] for r in df.select(metadata_title_key(F.col("t"))).collect()} == {"mothman: dawn"}
+
+
+def test_each_pattern_runs_once(spark):
+    plan = spark.range(1).select(clean_feed_title(F.col("id").cast("string")).alias("key"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Re-release") == plan.count("Anniversary") == 1
+
+
+def test_only_texts_bracketed_as_a_whole_keep_their_brackets(spark):
+    # The first odd character, here a bracket, then turns into a space.
+    titles = {"(The Film)": "the film)", "(A) b (C)": "a) b (c)", " (A)": "", "A Film  (B)": "a film", "A (B) (C)": "a b)", "(A": "a"}
+    found = spark.createDataFrame([(t,) for t in titles], "title string").select("title", clean_feed_title(F.col("title"))).collect()
+    assert {r[0]: r[1] for r in found} == titles
