@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators import analytics, facts
+from marquee.operators.staging import DEFAULT_AS_OF
+from marquee.plans.warehouse import Warehouse
 
 D = dt.date
 # (date, revenue, theaters) of one film released on Friday 2023-03-03.
@@ -124,3 +126,15 @@ def test_shuffle_join_path_gives_same_rows(spark, sf0001, monkeypatch):
         spark.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
     assert broadcast_rows.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(broadcast_rows).count() == 0
     assert joins.NULL_KEY_MARK.startswith("\u0000")
+
+
+def test_daily_rows_move_without_their_hashed_keys(spark, sf0001, tmp_path):
+    warehouse = Warehouse.seeded(spark, str(tmp_path), sf0001)
+    warehouse.stage_all()
+    warehouse.rebuild_marts()
+    staged, movies = warehouse.read("stg_revenue_per_day"), warehouse.read("dim_movies")
+    plan = warehouse.daily_fact(staged, movies, DEFAULT_AS_OF)._jdf.queryExecution().optimizedPlan().toString()
+    assert "md5(" in plan.split("RebalancePartitions")[0] and "md5(" not in plan.split("RebalancePartitions")[1]
+    matches = facts.daily_matches(staged, movies)
+    longest = matches.groupBy(facts.series_name()).count().agg({"count": "max"}).first()[0]
+    assert facts.has_long_series(matches, longest - 1) and not facts.has_long_series(matches, longest)

@@ -3,7 +3,9 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from marquee.operators.merge import differing_values
 from marquee.sources.tables import TableStore, labelled
 
 
@@ -80,3 +82,25 @@ def test_replacing_some_subfolders(spark, tmp_path):
     assert os.path.isdir(os.path.join(first, "month=b"))
     plan = store.read("t").where("month = 'a'")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(month" in plan
+
+
+def test_changed_subfolders_take_over_prepared_rows(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+
+    def rows(*pairs):
+        return spark.createDataFrame(pairs, "v int, month string")
+
+    store.write("t", rows((1, "a"), (2, "b"), (3, "c")), split_by="month")
+    prepared = store.prepare_split("t", rows((10, "a"), (20, "b"), (40, "d")))
+    assert store.read("t").count() == 3 and store.read_part(prepared).count() == 3
+    assert store.replace_split("t", rows((21, "b")), ["c", "d"], prepared) == ["month=b", "month=c", "month=d"]
+    assert sorted(map(tuple, store.read("t").collect())) == [(1, "a"), (20, "b"), (21, "b"), (40, "d")]
+
+
+def test_differing_values_count_repeats_and_nulls(spark):
+    def rows(*held):
+        return spark.createDataFrame(held, "month string, x double, y double")
+
+    before = rows(("same", 1.0, None), ("same", 1.0, 2.0), ("twice", 1.0, 1.0), ("moved", None, 5.0), ("gone", 1.0, 1.0))
+    after = rows(("same", 1.0, 2.0), ("same", 1.0, None), ("twice", 1.0, 1.0), ("twice", 1.0, 1.0), ("moved", 5.0, None), ("new", 1.0, 1.0))
+    assert sorted(differing_values(before, after, "month")) == ["gone", "moved", "new", "twice"]
