@@ -104,3 +104,9 @@ def test_differing_values_count_repeats_and_nulls(spark):
     before = rows(("same", 1.0, None), ("same", 1.0, 2.0), ("twice", 1.0, 1.0), ("moved", None, 5.0), ("gone", 1.0, 1.0))
     after = rows(("same", 1.0, 2.0), ("same", 1.0, None), ("twice", 1.0, 1.0), ("twice", 1.0, 1.0), ("moved", 5.0, None), ("new", 1.0, 1.0))
     assert sorted(differing_values(before, after, "month")) == ["gone", "moved", "new", "twice"]
+
+
+def test_hashed_keys_are_stored_in_half_their_length(spark, tmp_path):
+    keys = spark.range(50_000).select(F.md5(F.col("id").cast("string")).alias("key")).coalesce(1)
+    folder = TableStore(spark, str(tmp_path)).write("t", keys)
+    assert sum(os.path.getsize(os.path.join(folder, n)) for n in os.listdir(folder)) < 50_000 * 22
