@@ -77,3 +77,12 @@ def test_distributor_tiers(spark):
     assert got["Major Co"][0] == "Major" and got["Medium Co"][0] == "Medium" and got["Minor Co"][0] == "Minor"
     assert got["Empty Co"] == ("Minor", Decimal("0.00"), 0.0)
     assert None not in got
+
+
+def test_only_ids_and_names_of_distributors_move(spark):
+    staged = spark.range(10).selectExpr("cast(id as string) id", "concat('Pictures ', id % 2) distributor",
+                                        "date_add(date'2020-01-01', cast(id as int)) date", "cast(id as decimal(18,2)) revenue")
+    found = dim_distributors(staged)
+    by_id = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "HashAggregate(keys=[distributor#" in line and ", id#" in line]
+    assert by_id and not any("sum(" in line for line in by_id)
+    assert [r["total_movies"] for r in found.collect()] == [5, 5]
